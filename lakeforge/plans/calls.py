@@ -20,15 +20,19 @@ CALL_COLUMNS = ["partition", "offset", "call_id", "incident_type", "timestamp",
                 "incident_date", "incident_hour", "ingestion_time"]
 
 
-def parse_calls(messages: DataFrame) -> DataFrame:
+def parse_calls(messages: DataFrame, keep_broker_time: bool = False) -> DataFrame:
     """One row per message: JSON fields as columns, location flattened, UTC date and hour
     of the event time, and the processing time. A value that is not JSON keeps its row
-    with null fields. Works unchanged on a streaming frame."""
+    with null fields. Works unchanged on a streaming frame. With ``keep_broker_time`` the
+    message's broker timestamp is kept as ``broker_time`` and the parsed event time as
+    ``event_time``."""
     msg = F.from_json(F.col("value").cast("string"), CALL_SCHEMA)
-    parsed = messages.select("partition", "offset", msg.alias("m"))
+    extra = [F.col("timestamp").alias("broker_time")] if keep_broker_time else []
+    parsed = messages.select("partition", "offset", *extra, msg.alias("m"))
     event = parse_timestamp(F.col("m.timestamp"))
+    more = ["broker_time", event.alias("event_time")] if keep_broker_time else []
     return parsed.select(
-        "partition", "offset",
+        "partition", "offset", *more,
         F.col("m.call_id").alias("call_id"),
         F.col("m.incident_type").alias("incident_type"),
         F.col("m.timestamp").alias("timestamp"),

@@ -281,6 +281,7 @@ def bronze_all_formats(df: DataFrame, base: str) -> DataFrame:
         return spark.createDataFrame([], "format string, rows bigint")
     base = base.rstrip("/")
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(f"{base}/csv"))
     df.write.mode("overwrite").json(f"{base}/json")
     df.write.mode("overwrite").parquet(f"{base}/parquet")

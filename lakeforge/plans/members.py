@@ -69,7 +69,8 @@ def write_staging_csv(staged: DataFrame, path: str) -> None:
     """Write a staged batch as CSV; fields holding commas, quotes or line breaks are
     quoted and quotes are doubled, so addresses survive."""
     (staged.write.mode("overwrite").option("header", True).option("quote", '"')
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -41,6 +41,7 @@ def write_clean_sales(clean: DataFrame, path: str) -> DataFrame:
     """Write the cleaned table as CSV with a header (replacing an older copy) and return
     it read back with its declared schema."""
     (clean.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return (clean.sparkSession.read.schema(CLEAN_SCHEMA).option("header", True)
             .option("escape", '"').option("multiLine", True).csv(path))

@@ -201,18 +201,65 @@ def incident_quality_report(fact: DataFrame) -> DataFrame:
                           {"latitude": LATITUDE_RANGE, "longitude": LONGITUDE_RANGE})
 
 
+def resolvable_rows(silver: DataFrame) -> DataFrame:
+    """Star-view rows computed straight from silver.
+
+    Dimension ids are built from the distinct natural keys of silver itself, so a silver
+    row reaches the fact exactly when its (type, source) and city are non-null, and the
+    view's type name, source and city are those natural keys. Reports that need no ids
+    read this instead of joining the fact back to its dimensions: no global numbering,
+    no id joins, one pass over silver.
+    """
+    keyed = silver.where(F.col("incident_type_clean").isNotNull()
+                         & F.col("source").isNotNull() & F.col("city").isNotNull())
+    return keyed.select("incident_id", F.col("incident_date_clean").alias("incident_date"),
+                        F.col("incident_type_clean").alias("type_name"), "source", "city",
+                        "latitude", "longitude")
+
+
 class IncidentStar:
-    """Silver, dimensions, fact and view built lazily from one bronze frame."""
+    """Silver, dimensions, fact and view over one bronze frame, each built on first use."""
 
     def __init__(self, bronze: DataFrame):
-        # Silver feeds both dimensions and the fact: materialise it once in the shared
-        # checkpoint storage instead of repeating the dedup shuffle for each consumer.
-        ensure_checkpoint_dir(bronze.sparkSession)
-        self.silver = silver_incidents(bronze).checkpoint(eager=True)
-        self.type_dim = incident_type_dim(self.silver)
-        self.loc_dim = location_dim(self.silver)
-        self.fact = incident_fact(self.silver, self.type_dim, self.loc_dim)
-        self.star = star_view(self.fact, self.type_dim, self.loc_dim)
+        self.bronze = bronze
+        self._silver = None
+        self._dims = None
+
+    @property
+    def silver(self) -> DataFrame:
+        if self._silver is None:
+            self._silver = silver_incidents(self.bronze)
+        return self._silver
+
+    def _dimensions(self):
+        if self._dims is None:
+            # Silver feeds both dimensions and the fact: materialise it once in the shared
+            # checkpoint storage instead of repeating the dedup shuffle for each consumer.
+            ensure_checkpoint_dir(self.bronze.sparkSession)
+            self._silver = self.silver.checkpoint(eager=True)
+            self._dims = (incident_type_dim(self._silver), location_dim(self._silver))
+        return self._dims
+
+    @property
+    def type_dim(self) -> DataFrame:
+        return self._dimensions()[0]
+
+    @property
+    def loc_dim(self) -> DataFrame:
+        return self._dimensions()[1]
+
+    @property
+    def fact(self) -> DataFrame:
+        return incident_fact(self.silver, self.type_dim, self.loc_dim)
+
+    @property
+    def star(self) -> DataFrame:
+        return star_view(self.fact, self.type_dim, self.loc_dim)
+
+    @property
+    def report_rows(self) -> DataFrame:
+        """Star-view rows without building ids (see ``resolvable_rows``)."""
+        return resolvable_rows(self.silver)
 
 
 def gold_star(spark: SparkSession, bronze: DataFrame, root: str,
@@ -310,24 +357,24 @@ def _live(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
-    return city_summary(s.star, _live(spark, root), read_table(spark, root, "city_points"))
+    rows = _star(spark, root).report_rows
+    return city_summary(rows, _live(spark, root), read_table(spark, root, "city_points"))
 
 
 def city_type_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return city_type_counts(_star(spark, root).star, _live(spark, root))
+    return city_type_counts(_star(spark, root).report_rows, _live(spark, root))
 
 
 def incident_kpis_job(spark: SparkSession, root: str) -> DataFrame:
-    return incident_kpis(_star(spark, root).fact, _live(spark, root))
+    return incident_kpis(_star(spark, root).report_rows, _live(spark, root))
 
 
 def daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return daily_counts(_star(spark, root).fact, _live(spark, root))
+    return daily_counts(_star(spark, root).report_rows, _live(spark, root))
 
 
 def top_types_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_types(_star(spark, root).star, _live(spark, root))
+    return top_types(_star(spark, root).report_rows, _live(spark, root))
 
 
 def silver_incidents_job(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +429,7 @@ def gold_star_job(spark: SparkSession, root: str) -> DataFrame:
 def fact_month_reload_job(spark: SparkSession, root: str) -> DataFrame:
     location = scratch_path(spark, "serving_fact")
     table = "serving_fact_" + location.rsplit("-", 1)[-1]
-    return fact_month_reload(spark, _star(spark, root).star, table, location)
+    return fact_month_reload(spark, _star(spark, root).report_rows, table, location)
 
 
 def bronze_all_formats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lakeforge.operators.quality import failed_critical, quality_report
 from lakeforge.operators.ranking import leading_label, top_k
 from lakeforge.plans.calls import parse_calls, to_live_rows
 from lakeforge.session import ensure_checkpoint_dir, scratch_path, use_utc
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import CSV_NULL, read_table
 
 # Declared schema of the bronze incident table (the union of all feeds).
 BRONZE_SCHEMA = ("source string, city string, country string, incident_id string, "
@@ -334,7 +334,7 @@ def bronze_all_formats(df: DataFrame, base: str) -> DataFrame:
     df.write.mode("overwrite").parquet(f"{base}/parquet")
     readers = {
         "csv": spark.read.schema(schema).option("header", True).option("escape", '"')
-        .option("multiLine", True).csv(f"{base}/csv"),
+        .option("multiLine", True).option("nullValue", CSV_NULL).csv(f"{base}/csv"),
         "json": spark.read.schema(schema).json(f"{base}/json"),
         "parquet": spark.read.schema(schema).parquet(f"{base}/parquet"),
     }

@@ -13,7 +13,7 @@ from lakeforge.operators.tables import (append_with_ids, insert_if_absent, load_
                                         lookup_first, register_table, repoint_table,
                                         table_kind, table_location)
 from lakeforge.session import scratch_path, use_utc
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import CSV_NULL, read_table
 
 KEY = "customer_id"
 TRACKED = ["name", "email", "phone_number", "address"]
@@ -75,7 +75,8 @@ def write_staging_csv(staged: DataFrame, path: str) -> None:
 
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(STAGING_SCHEMA).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).csv(path))
+            .option("escape", '"').option("multiLine", True).option("nullValue", CSV_NULL)
+            .csv(path))
 
 
 # Jobs over a data root holding member_history and member_updates.

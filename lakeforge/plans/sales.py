@@ -10,7 +10,7 @@ from lakeforge.operators.cleaning import (coerce_types, impute_constant, impute_
                                           impute_mode, sentinels_to_null)
 from lakeforge.operators.profiling import profile_columns
 from lakeforge.session import scratch_path, use_utc
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import CSV_NULL, read_table
 
 SALES_TYPES = {"quantity": "double", "price_per_unit": "double", "total_spent": "double",
                "transaction_date": "date"}
@@ -44,7 +44,8 @@ def write_clean_sales(clean: DataFrame, path: str) -> DataFrame:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return (clean.sparkSession.read.schema(CLEAN_SCHEMA).option("header", True)
-            .option("escape", '"').option("multiLine", True).csv(path))
+            .option("escape", '"').option("multiLine", True).option("nullValue", CSV_NULL)
+            .csv(path))
 
 
 def sales_by_season(clean: DataFrame) -> DataFrame:

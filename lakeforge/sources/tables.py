@@ -1,4 +1,9 @@
-"""Readers for stored tables and delimited text."""
+"""Readers for stored tables and delimited text.
+
+CSV written by these jobs marks null as an unquoted empty field and empty text as a
+quoted empty field. Readers set ``nullValue`` to a NUL character, which never occurs in
+text, so a quoted empty field stays empty text while an unquoted one is null.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +13,9 @@ from pyspark.sql.types import StructType
 from lakeforge.session import table_path
 
 
+CSV_NULL = "\u0000"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``root``."""
     return spark.read.parquet(table_path(root, name))
@@ -23,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read CSV with a header. Without a schema every column is text, so nothing is
     guessed from a sample; pass a schema for typed columns."""
     reader = (spark.read.option("header", header).option("escape", '"')
-              .option("multiLine", True))
+              .option("multiLine", True).option("nullValue", CSV_NULL))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -36,4 +44,4 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: StructType | str,
     return (spark.read.schema(schema)
             .option("header", header).option("sep", sep).option("quote", quote)
             .option("escape", escape).option("multiLine", True)
-            .csv(path))
+            .option("nullValue", CSV_NULL).csv(path))

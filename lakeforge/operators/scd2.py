@@ -27,15 +27,19 @@ def detect_changes(current: DataFrame, staged: DataFrame, key: str,
 
 def split_staging(staged: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Staged rows usable for a merge (non-null key staged once) and the rejected rest,
-    with a ``reason`` column (``null_key`` or ``repeated_key``)."""
-    counts = staged.groupBy(key).agg(F.count(F.lit(1)).alias("_lf_n"))
-    counted = staged.join(counts, staged[key].eqNullSafe(counts[key]), "left").drop(counts[key])
-    valid = counted.where(F.col(key).isNotNull() & (F.col("_lf_n") == 1)).drop("_lf_n")
-    rejects = (counted.where(F.col(key).isNull() | (F.col("_lf_n") > 1))
-               .withColumn("reason", F.when(F.col(key).isNull(), "null_key")
-                           .otherwise("repeated_key"))
-               .drop("_lf_n"))
-    return valid, rejects
+    with a ``reason`` column (``null_key`` or ``repeated_key``).
+
+    Null keys are set aside by a filter, so they never meet in one join partition; the
+    per-key counts are pre-aggregated in every task before their shuffle.
+    """
+    keyed = staged.where(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_lf_n"))
+    counted = keyed.join(counts, key)
+    valid = counted.where(F.col("_lf_n") == 1).select(staged.columns)
+    repeated = (counted.where(F.col("_lf_n") > 1).select(staged.columns)
+                .withColumn("reason", F.lit("repeated_key")))
+    nulls = staged.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+    return valid, repeated.unionByName(nulls)
 
 
 def scd2_close(current: DataFrame, staged_valid: DataFrame, key: str, tracked: Sequence[str],

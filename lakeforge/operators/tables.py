@@ -102,3 +102,36 @@ def lookup_first(table: DataFrame, wanted: DataFrame, match: str,
     best = hits.groupBy(match).agg(F.min(F.struct(*picked)).alias("_lf_b"))
     return best.select(match, *[F.col(f"_lf_b.{c}").alias(c) for c in columns])
 
+
+
+def write_layer(df: DataFrame, root: str, layer: str, name: str) -> str:
+    """Replace the ``name`` dataset of a bronze, silver or gold layer; returns its path."""
+    path = f"{root.rstrip('/')}/{layer}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_month_clustered(df: DataFrame, date_col: str, sort_cols: Sequence[str], path: str,
+                          month_col: str = "month") -> None:
+    """Write Parquet in ``month=yyyy-MM`` folders with rows sorted by date and
+    ``sort_cols`` inside each file, so date and month filters skip files.
+
+    Range partitioning on (month, date, sort columns) splits a busy month over several
+    tasks instead of sending it to one.
+    """
+    rows = df.withColumn(month_col, F.date_format(F.col(date_col), "yyyy-MM"))
+    order = [month_col, date_col, *sort_cols]
+    (rows.repartitionByRange(*[F.col(c).asc_nulls_last() for c in order])
+     .sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy(month_col).parquet(path))
+
+
+def write_ragged(df: DataFrame, fixed: Sequence[str], array_col: str, path: str,
+                 sep: str = ",") -> None:
+    """Write headerless lines of fixed fields followed by every element of an array as
+    trailing fields (``name,id,g1,g2,...``)."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fixed]
+    tail = F.array_join(F.transform(array_col, lambda x: x.cast("string")), sep)
+    line = F.when(F.size(array_col) > 0, F.concat_ws(sep, *parts, tail)).otherwise(
+        F.concat_ws(sep, *parts))
+    df.select(line.alias("value")).write.mode("overwrite").text(path)

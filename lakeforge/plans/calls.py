@@ -160,6 +160,14 @@ def calls_by_week_job(spark: SparkSession, root: str) -> DataFrame:
     return counts_by_grain(_calls(spark, root), "week")
 
 
+def calls_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return counts_by_grain(_calls(spark, root), "day")
+
+
+def calls_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return counts_by_grain(_calls(spark, root), "month")
+
+
 def peak_hours_job(spark: SparkSession, root: str) -> DataFrame:
     return peak_hours(_calls(spark, root))
 

@@ -36,6 +36,16 @@ SELECT date_trunc('week', TRY_CAST("timestamp" AS TIMESTAMP)) AS week_start,
        CAST(count(*) AS BIGINT) AS call_count
 FROM parsed GROUP BY 1"""
 
+CALLS_BY_DAY_SQL = f"""WITH {CALLS_CTES}
+SELECT date_trunc('day', TRY_CAST("timestamp" AS TIMESTAMP)) AS day_start,
+       CAST(count(*) AS BIGINT) AS call_count
+FROM parsed GROUP BY 1"""
+
+CALLS_BY_MONTH_SQL = f"""WITH {CALLS_CTES}
+SELECT date_trunc('month', TRY_CAST("timestamp" AS TIMESTAMP)) AS month_start,
+       CAST(count(*) AS BIGINT) AS call_count
+FROM parsed GROUP BY 1"""
+
 PEAK_HOURS_SQL = f"""WITH {CALLS_CTES},
 c AS (SELECT incident_hour AS hour, count(*) AS n FROM parsed
       WHERE incident_hour IS NOT NULL GROUP BY 1)

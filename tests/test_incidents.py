@@ -23,6 +23,8 @@ CASES = [
     (calls.hotspots_job, calls_sql.HOTSPOTS_SQL),
     (calls.calls_by_week_job, calls_sql.CALLS_BY_WEEK_SQL),
     (calls.peak_hours_job, calls_sql.PEAK_HOURS_SQL),
+    (calls.calls_by_day_job, calls_sql.CALLS_BY_DAY_SQL),
+    (calls.calls_by_month_job, calls_sql.CALLS_BY_MONTH_SQL),
     (calls.response_by_precinct_job, calls_sql.RESPONSE_BY_PRECINCT_SQL),
     (calls.live_calls_job, calls_sql.LIVE_CALLS_SQL),
 ]

@@ -18,7 +18,7 @@ with_id AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY
-    {_HAS_COORDS} DESC, ingestion_timestamp DESC,
+    (latitude IS NOT NULL AND longitude IS NOT NULL) DESC, ingestion_timestamp DESC,
     {", ".join(c + " ASC NULLS LAST" for c in _FEED_COLUMNS)}) AS rn
   FROM with_id
 ),

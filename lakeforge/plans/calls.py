@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import parse_timestamp, truncate_to
+from lakeforge.operators.partitioning import spread_small_input
 from lakeforge.operators.ranking import top_k
 from lakeforge.session import use_utc
 from lakeforge.sources.tables import read_table
@@ -133,7 +134,7 @@ def response_time_quantiles_approx(calls: DataFrame, accuracy: int = 10000) -> D
 
 def _calls(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return parse_calls(read_table(spark, root, "call_messages"))
+    return parse_calls(spread_small_input(read_table(spark, root, "call_messages")))
 
 
 def call_parse_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from lakeforge.functions.text import bucket_by_keyword, city_label, display_city
 from lakeforge.operators.cleaning import dedup_by_key, missing_id
 from lakeforge.operators.dimensions import build_dimension, resolve_keys
 from lakeforge.operators.profiling import value_counts
+from lakeforge.operators.partitioning import spread_small_input
 from lakeforge.operators.quality import failed_critical, quality_report
 from lakeforge.operators.ranking import leading_label, top_k
 from lakeforge.plans.calls import parse_calls, to_live_rows
@@ -43,7 +44,8 @@ def has_coordinates(df: DataFrame) -> F.Column:
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The bronze incident table read with its declared schema."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/incident_feed.parquet")
+    return spread_small_input(
+        spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/incident_feed.parquet"))
 
 
 def silver_incidents(bronze: DataFrame) -> DataFrame:
@@ -355,7 +357,8 @@ def _star(spark: SparkSession, root: str) -> IncidentStar:
 
 
 def _live(spark: SparkSession, root: str) -> DataFrame:
-    return to_live_rows(parse_calls(read_table(spark, root, "call_messages")))
+    messages = spread_small_input(read_table(spark, root, "call_messages"))
+    return to_live_rows(parse_calls(messages))
 
 
 def city_summary_job(spark: SparkSession, root: str) -> DataFrame:

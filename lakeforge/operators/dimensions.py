@@ -11,11 +11,14 @@ from lakeforge.operators.ranking import with_global_position
 
 
 def build_dimension(df: DataFrame, natural_key: Sequence[str], id_col: str,
-                    rename: dict[str, str] | None = None) -> DataFrame:
+                    rename: dict[str, str] | None = None, materialize: bool = True) -> DataFrame:
     """Distinct natural keys, each with a dense surrogate id from 1 in ascending key
-    order (nulls last), so ids are reproducible for the same input."""
+    order (nulls last), so ids are reproducible for the same input. Pass
+    ``materialize=False`` when ``df`` is already stored (a written or checkpointed
+    table)."""
     distinct = df.select(*natural_key).distinct()
-    dim = with_global_position(distinct, list(natural_key), id_col, start=1)
+    dim = with_global_position(distinct, list(natural_key), id_col, start=1,
+                               materialize=materialize)
     for old, new in (rename or {}).items():
         dim = dim.withColumnRenamed(old, new)
     return dim

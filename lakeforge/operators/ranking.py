@@ -20,10 +20,12 @@ SINGLE_TASK_ROWS = 1_000_000
 
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str,
                          start: int = 1, partitions: int | None = None,
-                         single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                         single_task_rows: int = SINGLE_TASK_ROWS,
+                         materialize: bool = True) -> DataFrame:
     """Add ``name``: the position of each row (from ``start``) in a total ``order``.
 
-    The input is written once to the checkpoint folder and counted. When the count is
+    The input is written once to the checkpoint folder (skipped with ``materialize=False``
+    when it is already stored and cheap to read twice) and counted. When the count is
     within ``single_task_rows`` the rows are numbered by one window task, a bound that
     was just checked. Larger inputs are
     range partitioned on the order, pinned with a reliable checkpoint (so the sampled
@@ -35,7 +37,8 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
     # Materialise the input once: the count and the numbering then read the checkpoint
     # instead of each recomputing the plan that produced the rows.
     ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    if materialize:
+        df = df.checkpoint(eager=True)
     if df.count() <= single_task_rows:
         pos = F.row_number().over(Window.orderBy(*cols)) - 1 + start
         return df.withColumn(name, pos.cast("long"))

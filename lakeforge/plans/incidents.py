@@ -69,16 +69,19 @@ def silver_incidents(bronze: DataFrame) -> DataFrame:
     return cleaned.select(SILVER_COLUMNS)
 
 
-def incident_type_dim(silver: DataFrame) -> DataFrame:
-    """One surrogate id per distinct (cleaned type, source), dense from 1 in that order."""
+def incident_type_dim(silver: DataFrame, stored: bool = False) -> DataFrame:
+    """One surrogate id per distinct (cleaned type, source), dense from 1 in that order.
+    ``stored`` says silver is already a written or checkpointed table."""
     dim = build_dimension(silver, ["incident_type_clean", "source"], "type_id",
-                          rename={"incident_type_clean": "type_name", "source": "category"})
+                          rename={"incident_type_clean": "type_name", "source": "category"},
+                          materialize=not stored)
     return dim.select("type_id", "type_name", "category")
 
 
-def location_dim(silver: DataFrame) -> DataFrame:
+def location_dim(silver: DataFrame, stored: bool = False) -> DataFrame:
     """One surrogate id per distinct city (null included), dense from 1 in city order."""
-    return build_dimension(silver, ["city"], "location_id").select("location_id", "city")
+    return build_dimension(silver, ["city"], "location_id",
+                           materialize=not stored).select("location_id", "city")
 
 
 def incident_fact(silver: DataFrame, type_dim: DataFrame, loc_dim: DataFrame) -> DataFrame:
@@ -241,7 +244,8 @@ class IncidentStar:
             # checkpoint storage instead of repeating the dedup shuffle for each consumer.
             ensure_checkpoint_dir(self.bronze.sparkSession)
             self._silver = self.silver.checkpoint(eager=True)
-            self._dims = (incident_type_dim(self._silver), location_dim(self._silver))
+            self._dims = (incident_type_dim(self._silver, stored=True),
+                          location_dim(self._silver, stored=True))
         return self._dims
 
     @property
@@ -276,8 +280,9 @@ def gold_star(spark: SparkSession, bronze: DataFrame, root: str,
              ("silver", "dim_incident_type", "dim_location", "fact_incidents")}
     silver_incidents(bronze).write.mode("overwrite").parquet(paths["silver"])
     silver = spark.read.parquet(paths["silver"])
-    incident_type_dim(silver).write.mode("overwrite").parquet(paths["dim_incident_type"])
-    location_dim(silver).write.mode("overwrite").parquet(paths["dim_location"])
+    incident_type_dim(silver, stored=True).write.mode("overwrite").parquet(
+        paths["dim_incident_type"])
+    location_dim(silver, stored=True).write.mode("overwrite").parquet(paths["dim_location"])
     type_dim = spark.read.parquet(paths["dim_incident_type"])
     loc_dim = spark.read.parquet(paths["dim_location"])
     incident_fact(silver, type_dim, loc_dim).write.mode("overwrite").parquet(

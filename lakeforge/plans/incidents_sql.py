@@ -196,3 +196,19 @@ SELECT 'not_empty' AS "check", 'critical' AS severity, CAST(n AS BIGINT) AS bad_
 UNION ALL SELECT 'required', 'critical', CAST(n_null AS BIGINT), n_null = 0,
        n > 0 AND n_null = 0 FROM c
 UNION ALL SELECT 'bounds', 'warning', CAST(n_out AS BIGINT), true, n > 0 AND n_null = 0 FROM c"""
+
+GOLD_STAR_SQL = f"""WITH {STAR_CTES}
+SELECT 'silver' AS dataset, CAST(count(*) AS BIGINT) AS rows FROM silver
+UNION ALL SELECT 'dim_incident_type', CAST(count(*) AS BIGINT) FROM type_dim
+UNION ALL SELECT 'dim_location', CAST(count(*) AS BIGINT) FROM loc_dim
+UNION ALL SELECT 'fact_incidents', CAST(count(*) AS BIGINT) FROM fact"""
+
+FACT_MONTH_RELOAD_SQL = f"""WITH {STAR_CTES}
+SELECT strftime(incident_date, '%Y-%m') AS month, incident_id, incident_date, type_name,
+       source, city, latitude, longitude
+FROM star"""
+
+BRONZE_ALL_FORMATS_SQL = """
+SELECT 'csv' AS format, CAST(count(*) AS BIGINT) AS rows FROM incident_feed
+UNION ALL SELECT 'json', CAST(count(*) AS BIGINT) FROM incident_feed
+UNION ALL SELECT 'parquet', CAST(count(*) AS BIGINT) FROM incident_feed"""

@@ -72,3 +72,8 @@ SALES_BY_SEASON_SQL = f"""WITH {_CLEAN}
 SELECT season, item, CAST(count(*) AS BIGINT) AS transactions, sum(quantity) AS units,
        sum(total_spent) AS revenue
 FROM clean GROUP BY season, item"""
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, 'string' AS data_type, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"CAST(count({c}) AS BIGINT) AS non_null_count FROM sales_raw" for c in _TEXT)

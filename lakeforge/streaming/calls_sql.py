@@ -45,3 +45,8 @@ SELECT make_timestamp(k * 300000000) AS window_start,
        CAST(count(*) FILTER (WHERE t >= k * 300000000 + 3300000000) AS BIGINT) AS count_5m,
        CAST(count(*) AS BIGINT) AS count_1h
 FROM windows GROUP BY k, incident_type"""
+
+STREAM_FAN_OUT_SQL = """
+SELECT 'console' AS sink, CAST(count(*) AS BIGINT) AS rows FROM call_messages
+UNION ALL SELECT 'bronze', CAST(count(*) AS BIGINT) FROM call_messages
+UNION ALL SELECT 'live', CAST(count(*) AS BIGINT) FROM call_messages"""

@@ -10,6 +10,7 @@ CASES = [
     (sales.impute_mode_job, sales_sql.IMPUTE_MODE_SQL),
     (sales.clean_sales_job, sales_sql.CLEAN_SALES_SQL),
     (sales.sales_by_season_job, sales_sql.SALES_BY_SEASON_SQL),
+    (sales.profile_columns_job, sales_sql.PROFILE_COLUMNS_SQL),
     (warehouse.items_left_join_job, warehouse_sql.ITEMS_LEFT_JOIN_SQL),
     (warehouse.sales_join_chain_job, warehouse_sql.SALES_JOIN_CHAIN_SQL),
     (warehouse.row_counts_job, warehouse_sql.ROW_COUNTS_SQL),

@@ -18,6 +18,9 @@ CASES = [
     (incidents.incidents_in_period_job, incidents_sql.INCIDENTS_IN_PERIOD_SQL),
     (incidents.city_value_counts_job, incidents_sql.CITY_VALUE_COUNTS_SQL),
     (incidents.incident_quality_report_job, incidents_sql.INCIDENT_QUALITY_REPORT_SQL),
+    (incidents.gold_star_job, incidents_sql.GOLD_STAR_SQL),
+    (incidents.fact_month_reload_job, incidents_sql.FACT_MONTH_RELOAD_SQL),
+    (incidents.bronze_all_formats_job, incidents_sql.BRONZE_ALL_FORMATS_SQL),
     (calls.hourly_trends_job, calls_sql.HOURLY_TRENDS_SQL),
     (calls.type_distribution_job, calls_sql.TYPE_DISTRIBUTION_SQL),
     (calls.hotspots_job, calls_sql.HOTSPOTS_SQL),

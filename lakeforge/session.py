@@ -49,14 +49,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when unset.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is. A
-    session without it (a laptop or a unit test) gets a fresh local folder.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is; a
+    cluster session without it is an error. A local-mode session without it (a laptop
+    or a unit test) gets a fresh local folder.
     """
     current = checkpoint_dir(spark)
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                           "checkpoints on one machine do not survive losing it")
     local = tempfile.mkdtemp(prefix="lakeforge-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

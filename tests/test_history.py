@@ -3,13 +3,11 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from lakeforge.operators.joins import lookup_with_default
 from lakeforge.operators.scd2 import current_violations, scd2_merge, split_staging
 from lakeforge.operators.tables import append_with_ids, delete_by_keys, insert_if_absent
 from lakeforge.plans import incidents, members, warehouse
-from lakeforge.sources.tables import read_table
 
 D = dt.date
 HIST = members.HISTORY_SCHEMA

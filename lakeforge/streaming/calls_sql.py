@@ -50,3 +50,5 @@ STREAM_FAN_OUT_SQL = """
 SELECT 'console' AS sink, CAST(count(*) AS BIGINT) AS rows FROM call_messages
 UNION ALL SELECT 'bronze', CAST(count(*) AS BIGINT) FROM call_messages
 UNION ALL SELECT 'live', CAST(count(*) AS BIGINT) FROM call_messages"""
+
+STREAM_FROM_TOPIC_SQL = "SELECT * FROM call_messages"

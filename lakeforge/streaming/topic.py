@@ -94,6 +94,18 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return stream_parquet_table(spark, root, "landing_files.parquet")
 
 
+def stream_from_topic_job(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the captured call topic from its earliest message, one file per batch,
+    into a checkpointed Parquet sink, and return what was consumed."""
+    base = scratch_path(spark, "consumed")
+    messages = stream_parquet_table(spark, root, "call_messages.parquet",
+                                    max_files_per_trigger=1)
+    (messages.writeStream.format("parquet").option("path", f"{base}/out")
+     .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True)
+     .start().awaitTermination())
+    return spark.read.parquet(f"{base}/out")
+
+
 def stream_to_topic_job(spark: SparkSession, root: str) -> DataFrame:
     """JSON drop records published as keyed messages (key: file and index)."""
     from lakeforge.plans.landing import JSON_DROPS, parse_json_drops

@@ -54,8 +54,9 @@ def merge_into_table(spark: SparkSession, table: str, history: DataFrame, staged
     fresh snapshot, check one current row per key, then repoint ``table`` to it."""
     base = base.rstrip("/")
     valid, rejects = split_staging(staged, KEY)
-    rejects.write.mode("append").parquet(f"{base}/rejects")
-    snapshot = f"{base}/snapshots/{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    rejects.write.parquet(f"{base}/rejects/run={run}")
+    snapshot = f"{base}/snapshots/{run}"
     scd2_merge(history, valid, KEY, TRACKED, as_of).write.parquet(snapshot)
     bad = current_violations(spark.read.parquet(snapshot), KEY)
     if not bad.isEmpty():

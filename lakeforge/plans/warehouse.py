@@ -122,20 +122,22 @@ def order_warehouse_wide(spark: SparkSession, src: dict[str, DataFrame], root: s
 
 def incremental_pull(source: DataFrame, ts_col: str, state_path: str, target_path: str,
                      initial_mark: str) -> DataFrame:
-    """Fetch rows whose timestamp text is above the stored high-water mark, append them
+    """Fetch rows whose timestamp text is above the stored high-water mark, write them
     to the target, and only then store the new maximum.
 
-    The mark lives in a one-row Parquet folder. A stop between the write and the mark
-    update re-reads from the old mark on restart; the target keeps rows keyed by the
-    source, so a consumer deduplicates such a replay by key. For a JDBC source the
+    Each pull writes its own folder under the target, named after the mark it started
+    from, replacing that folder if it exists. A stop between the write and the mark
+    update makes the restart pull from the same mark into the same folder, so no row is
+    stored twice. The mark lives in a one-row Parquet folder. For a JDBC source the
     comparison reaches the database as a pushed-down filter.
     """
     spark = source.sparkSession
     mark = stored_mark(spark, state_path) or initial_mark
     ts = F.try_to_timestamp(F.col(ts_col), F.lit(TIMESTAMP_FORMAT))
     fresh = source.where(ts > F.lit(mark).cast("timestamp"))
-    fresh.write.mode("append").parquet(target_path)
-    batch = spark.read.parquet(target_path).where(ts > F.lit(mark).cast("timestamp"))
+    folder = f"{target_path.rstrip('/')}/pulled_after={mark.replace(' ', 'T').replace(':', '-')}"
+    fresh.write.mode("overwrite").parquet(folder)
+    batch = spark.read.parquet(folder)
     new_mark = batch.agg(F.date_format(F.max(ts), TIMESTAMP_FORMAT).alias("mark"))
     if new_mark.first()["mark"] is not None:
         new_mark.write.mode("overwrite").parquet(state_path)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 
 from lakeforge.operators.joins import lookup_with_default
@@ -135,6 +136,11 @@ def test_incremental_pull_advances_mark(spark, tmp_path):
                                         "2018-06-30 23:59:59")
     assert second.count() == 0
     assert spark.read.parquet(target).count() == 2
+    # A stop before the mark is stored: the restart pulls into the same folder again.
+    shutil.rmtree(state)
+    again = warehouse.incremental_pull(orders, "order_purchase_timestamp", state, target,
+                                       "2018-06-30 23:59:59")
+    assert again.count() == 2 and spark.read.parquet(target).count() == 2
 
 
 def test_report_rows_equal_star_view(spark, root):

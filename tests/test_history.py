@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import shutil
 
-
 from lakeforge.operators.joins import lookup_with_default
 from lakeforge.operators.scd2 import current_violations, scd2_merge, split_staging
 from lakeforge.operators.tables import append_with_ids, delete_by_keys, insert_if_absent

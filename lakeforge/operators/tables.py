@@ -70,6 +70,15 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: str,
     return best.join(existing, key, "left_anti").select(rows.columns)
 
 
+def append_batch(rows: DataFrame, table_path: str, batch: str) -> DataFrame:
+    """Append a batch of rows to a Parquet table as the folder ``batch=<batch>``; writing
+    the same batch again replaces that folder instead of adding its rows twice. Returns
+    the rows as written."""
+    folder = f"{table_path.rstrip('/')}/batch={batch}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def append_with_ids(table: DataFrame, new_rows: DataFrame, key: str, id_col: str = "new_id",
                     order: Sequence[str] | None = None) -> DataFrame:
     """Give each new row the next integer id after the table's maximum ``key``, in

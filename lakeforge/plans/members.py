@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.scd2 import (current_violations, detect_changes, scd2_close,
                                       scd2_merge, split_staging)
-from lakeforge.operators.tables import (append_with_ids, insert_if_absent, load_into_table,
-                                        lookup_first, register_table, repoint_table,
-                                        table_kind, table_location)
+from lakeforge.operators.tables import (append_batch, append_with_ids, insert_if_absent,
+                                        load_into_table, lookup_first, register_table,
+                                        repoint_table, table_kind, table_location)
 from lakeforge.session import scratch_path, use_utc
 from lakeforge.sources.tables import CSV_NULL, read_table
 
@@ -109,15 +109,20 @@ def scd2_current_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
+    """New staged customers appended to the dimension's additions; returns them."""
     history, staged = _tables(spark, root)
     new = insert_if_absent(history, staged, KEY, ["address"])
-    return new.select(KEY, "name", "email", "address")
+    added = append_batch(new, scratch_path(spark, "member_additions"), "staged")
+    return added.select(KEY, "name", "email", "address")
 
 
 def append_with_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """New staged customers appended with the next integer ids; returns them."""
     history, staged = _tables(spark, root)
     new = insert_if_absent(history, staged, KEY, ["address"])
-    return append_with_ids(history, new, KEY).select("new_id", KEY, "name")
+    numbered = append_with_ids(history, new, KEY)
+    added = append_batch(numbered, scratch_path(spark, "member_ids"), "staged")
+    return added.select("new_id", KEY, "name")
 
 
 def lookup_first_job(spark: SparkSession, root: str) -> DataFrame:

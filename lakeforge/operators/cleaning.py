@@ -97,15 +97,21 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column],
     return best.select([F.col(f"_lf_best.{c}").alias(c) for c in rest])
 
 
-def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def impute_median(df: DataFrame, columns: Sequence[str],
+                  approx_accuracy: int | None = None) -> DataFrame:
     """Fill nulls with the exact median of each column over all rows.
 
     Each median is a scalar subquery: one aggregate in which every task pre-counts its
     distinct values, evaluated once and used as a constant by the fill, so no row is
-    paired with anything and nothing passes through the driver.
+    paired with anything and nothing passes through the driver. With
+    ``approx_accuracy`` a bounded quantile sketch gives an approximate median instead.
     """
-    return fill_with(df, {c: df.agg(F.percentile(F.col(c), F.lit(0.5))).scalar()
-                          for c in columns})
+    def median(c: str) -> Column:
+        if approx_accuracy is None:
+            return F.percentile(F.col(c), F.lit(0.5))
+        return F.percentile_approx(F.col(c), 0.5, approx_accuracy).cast("double")
+
+    return fill_with(df, {c: df.agg(median(c)).scalar() for c in columns})
 
 
 def mode_value(df: DataFrame, column: str) -> Column:

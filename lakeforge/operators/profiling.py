@@ -33,13 +33,16 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str],
+                     approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per
     numeric column; nulls and NaN are ignored.
 
     The columns are unpivoted to (column_name, value) so one grouped aggregate describes
     them all. Exact quartiles keep each column's distinct values (pre-counted per task)
-    in the task that finishes that column.
+    in the task that finishes that column; with ``approx_accuracy`` a bounded quantile
+    sketch is used instead (rank error about 1/accuracy) for columns with very many
+    distinct values.
     """
     long = (df.select([F.col(c).cast("double").alias(c) for c in columns])
             .unpivot([], list(columns), "column_name", "value")
@@ -49,7 +52,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_lf_q"),
+        (F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+         if approx_accuracy is None else
+         F.percentile_approx("value", [0.25, 0.5, 0.75], approx_accuracy)).alias("_lf_q"),
         F.max("value").alias("max"))
     names = df.sparkSession.range(len(columns)).select(
         F.element_at(F.array(*[F.lit(c) for c in columns]), (F.col("id") + 1).cast("int"))

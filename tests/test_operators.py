@@ -160,3 +160,11 @@ def test_extract_price(spark):
     rows = [("£51.77",), ("£1,234.50",), ("£5",), (None,), ("12.5 and 3.25",)]
     df = spark.createDataFrame(rows, "p string").select(extract_price("p").alias("v"))
     assert [r.v for r in df.collect()] == [51.77, 234.5, None, None, 12.5]
+
+
+def test_approximate_quantile_options(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(1, 1001)] + [(None,)], "x double")
+    row = describe_numeric(df, ["x"], approx_accuracy=10000).collect()[0]
+    assert abs(row["p50"] - 500.5) <= 1 and abs(row["p25"] - 250.75) <= 1
+    filled = impute_median(df, ["x"], approx_accuracy=10000).where("x between 499 and 502")
+    assert filled.count() == 5  # 499..502 plus the filled median

@@ -3,21 +3,25 @@ dashboard reports over batch incidents and live calls together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import epoch_or_iso_date, year_month
 from lakeforge.functions.text import bucket_by_keyword, city_label, display_city, normalize_text
 from lakeforge.operators.cleaning import dedup_by_key, missing_id
 from lakeforge.operators.dimensions import build_dimension, resolve_keys
-from lakeforge.operators.profiling import value_counts
 from lakeforge.operators.partitioning import spread_small_input
+from lakeforge.operators.profiling import value_counts
 from lakeforge.operators.quality import failed_critical, quality_report
 from lakeforge.operators.ranking import leading_label, top_k
 from lakeforge.plans.calls import parse_calls, to_live_rows
 from lakeforge.session import ensure_checkpoint_dir, scratch_path, use_utc
 from lakeforge.sources.tables import CSV_NULL, read_table
 
+log = logging.getLogger(__name__)
+
 # Declared schema of the bronze incident table (the union of all feeds).
 BRONZE_SCHEMA = ("source string, city string, country string, incident_id string, "
                  "incident_type string, incident_date string, latitude double, "
@@ -278,8 +282,7 @@ def gold_star(spark: SparkSession, bronze: DataFrame, root: str,
     ``fail_on_critical`` is off, and return the row count of each dataset."""
     paths = {name: f"{root.rstrip('/')}/{name}" for name in
              ("silver", "dim_incident_type", "dim_location", "fact_incidents")}
-    silver_incidents(bronze).write.mode("overwrite").parquet(paths["silver"])
-    silver = spark.read.parquet(paths["silver"])
+    silver = write_silver(bronze, paths["silver"])
     incident_type_dim(silver, stored=True).write.mode("overwrite").parquet(
         paths["dim_incident_type"])
     location_dim(silver, stored=True).write.mode("overwrite").parquet(paths["dim_location"])
@@ -288,6 +291,7 @@ def gold_star(spark: SparkSession, bronze: DataFrame, root: str,
     incident_fact(silver, type_dim, loc_dim).write.mode("overwrite").parquet(
         paths["fact_incidents"])
     fact = spark.read.parquet(paths["fact_incidents"])
+    check_fact_keys(fact, type_dim, loc_dim)
     report_path = f"{root.rstrip('/')}/quality_report"
     incident_quality_report(fact).write.mode("overwrite").parquet(report_path)
     failures = failed_critical(spark.read.parquet(report_path)).select("check").collect()
@@ -387,21 +391,49 @@ def top_types_job(spark: SparkSession, root: str) -> DataFrame:
     return top_types(_star(spark, root).report_rows, _live(spark, root))
 
 
+def write_replacing(df: DataFrame, path: str) -> DataFrame:
+    """Write a dataset as Parquet, replacing an older version, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_silver(bronze: DataFrame, path: str) -> DataFrame:
+    """Write silver (replacing the previous one) and log rows read and rows kept, both
+    observed during the single write."""
+    read_obs, kept_obs = Observation("bronze_rows"), Observation("silver_rows")
+    observed = bronze.observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    silver = silver_incidents(observed).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
+    out = write_replacing(silver, path)
+    log.info("silver: %s rows read, %s rows kept", read_obs.get["rows"], kept_obs.get["rows"])
+    return out
+
+
+def check_fact_keys(fact: DataFrame, type_dim: DataFrame, loc_dim: DataFrame) -> None:
+    """Fail unless every fact row resolves to exactly one row of each dimension."""
+    n = fact.count()
+    for dim, key in ((type_dim, "type_id"), (loc_dim, "location_id")):
+        if fact.join(dim.select(key), key).count() != n:
+            raise ValueError(f"fact rows do not resolve to exactly one {key}")
+
+
 def silver_incidents_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return silver_incidents(read_bronze(spark, root))
+    return write_silver(read_bronze(spark, root), scratch_path(spark, "silver"))
 
 
 def incident_type_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).type_dim
+    return write_replacing(_star(spark, root).type_dim, scratch_path(spark, "dim_incident_type"))
 
 
 def location_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).loc_dim
+    return write_replacing(_star(spark, root).loc_dim, scratch_path(spark, "dim_location"))
 
 
 def incident_fact_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact
+    star = _star(spark, root)
+    fact = write_replacing(star.fact, scratch_path(spark, "fact_incidents"))
+    check_fact_keys(fact, star.type_dim, star.loc_dim)
+    return fact
 
 
 def star_view_job(spark: SparkSession, root: str) -> DataFrame:
@@ -412,16 +444,21 @@ def incident_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return incident_quality_report(_star(spark, root).fact)
 
 
+def _silver(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return silver_incidents(read_bronze(spark, root))
+
+
 def daily_type_source_job(spark: SparkSession, root: str) -> DataFrame:
-    return daily_type_source(silver_incidents_job(spark, root))
+    return daily_type_source(_silver(spark, root))
 
 
 def source_extent_job(spark: SparkSession, root: str) -> DataFrame:
-    return source_extent(silver_incidents_job(spark, root))
+    return source_extent(_silver(spark, root))
 
 
 def incidents_in_period_job(spark: SparkSession, root: str) -> DataFrame:
-    return incidents_in_period(silver_incidents_job(spark, root), "2025-03-01", "2025-04-01")
+    return incidents_in_period(_silver(spark, root), "2025-03-01", "2025-04-01")
 
 
 def city_value_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -13,6 +15,8 @@ from lakeforge.operators.profiling import describe_numeric, row_counts
 from lakeforge.session import scratch_path, use_utc
 from lakeforge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SOURCE_TABLES = ["shop_orders", "shop_order_items", "shop_customers", "shop_products",
                  "shop_sellers"]
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -87,11 +91,13 @@ def order_warehouse(spark: SparkSession, src: dict[str, DataFrame], root: str) -
             "dim_product": dedup_rows(src["shop_products"]),
             "dim_seller": dedup_rows(src["shop_sellers"]),
             "dim_date": date_dim_observed(src["shop_orders"], purchase_date(src["shop_orders"]))}
-    write_tables(dims, root)
+    counts = write_tables(dims, root)
     d = {k: spark.read.parquet(f"{root.rstrip('/')}/{k}") for k in dims}
     fact = order_fact(src["shop_order_items"], src["shop_orders"], d["dim_product"],
                       d["dim_seller"], d["dim_date"])
-    write_tables({"fact_sales": fact}, root)
+    counts = counts.unionByName(write_tables({"fact_sales": fact}, root))
+    for row in counts.collect():
+        log.info("warehouse table %s: %s rows", row.table_name, row.rows)
     return spark.read.parquet(f"{root.rstrip('/')}/fact_sales")
 
 

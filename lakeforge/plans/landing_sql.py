@@ -155,3 +155,35 @@ SELECT path, CAST(i + 1 AS INTEGER) AS position,
          regexp_extract(cards[i + 1], '<p class="price_color">([^<]*)</p>', 1),
          '([0-9]+\.[0-9]+)', 1), '') AS DOUBLE) AS price
 FROM cards"""
+
+
+def _route_lines_sql() -> str:
+    from lakeforge.plans.landing import LINE_ROUTES
+    hits = ", ".join(f"CASE WHEN regexp_matches(line, '{p}') THEN '{n}' END" for n, p in LINE_ROUTES)
+    return f"""
+WITH files AS (
+  SELECT path, string_split(regexp_replace(content, '\\n$', ''), chr(10)) AS lines
+  FROM landing_files WHERE contains(path, '/landing/csv_orders/')
+),
+numbered AS (
+  SELECT path AS source_file, CAST(unnest(range(1, len(lines) + 1)) AS INTEGER) AS line_no,
+         lines FROM files
+),
+routed AS (
+  SELECT source_file, line_no, lines[line_no] AS line,
+         list_filter([{hits}], lambda x: x IS NOT NULL) AS names
+  FROM numbered
+)
+SELECT source_file, line_no,
+       unnest(CASE WHEN len(names) > 0 THEN names ELSE ['unmatched'] END) AS route, line
+FROM routed"""
+
+
+ROUTE_LINES_SQL = _route_lines_sql()
+
+STREAM_TO_TOPIC_SQL = f"""WITH {_RECORDS}
+SELECT source_file || ':' || CAST(record_index AS VARCHAR) AS key,
+       to_json({{'source_file': source_file, 'record_index': record_index, 'id': id,
+                'first_name': first_name, 'last_name': last_name, 'product': product,
+                'amount': amount, 'status': status, 'timestamp': "timestamp"}}) AS value
+FROM records"""

@@ -19,3 +19,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, duck, root, job, sql):
     assert_same(job(spark, root), duck, sql)
+
+
+def test_route_lines_matches_sql(spark, duck, root):
+    assert_same(landing.route_lines_job(spark, root), duck, landing_sql.ROUTE_LINES_SQL)
+
+
+def test_stream_to_topic_matches_sql(spark, duck, root):
+    from lakeforge.streaming import topic
+    assert_same(topic.stream_to_topic_job(spark, root), duck, landing_sql.STREAM_TO_TOPIC_SQL)

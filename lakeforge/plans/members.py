@@ -137,7 +137,8 @@ def staging_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     write_staging_csv(staged, f"{base}/csv")
     table = "member_staging_" + base.rsplit("-", 1)[-1]
     register_table(spark, table, STAGING_SCHEMA, location=f"{base}/table")
-    load_into_table(read_staging_csv(spark, f"{base}/csv"), table, replace=True)
+    # Append the file to the (new) staging table; reloading with replace=True replaces it.
+    load_into_table(read_staging_csv(spark, f"{base}/csv"), table)
     return spark.table(table)
 
 

@@ -146,3 +146,17 @@ def test_report_rows_equal_star_view(spark, root):
     star = incidents.IncidentStar(incidents.read_bronze(spark, root))
     a, b = star.star, star.report_rows
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_staging_load_appends_then_replaces(spark, tmp_path):
+    from lakeforge.operators.tables import load_into_table, register_table
+    df = staging(spark)
+    members.write_staging_csv(df, str(tmp_path / "csv"))
+    register_table(spark, "staging_load_test", STAGE, location=str(tmp_path / "table"))
+    load_into_table(members.read_staging_csv(spark, str(tmp_path / "csv")), "staging_load_test")
+    load_into_table(members.read_staging_csv(spark, str(tmp_path / "csv")), "staging_load_test")
+    assert spark.table("staging_load_test").count() == 2 * df.count()
+    load_into_table(members.read_staging_csv(spark, str(tmp_path / "csv")), "staging_load_test",
+                    replace=True)
+    assert spark.table("staging_load_test").count() == df.count()
+    spark.sql("DROP TABLE staging_load_test")

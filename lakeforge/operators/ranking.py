@@ -27,11 +27,11 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
     The input is written once to the checkpoint folder (skipped with ``materialize=False``
     when it is already stored and cheap to read twice) and counted. When the count is
     within ``single_task_rows`` the rows are numbered by one window task, a bound that
-    was just checked. Larger inputs are
-    range partitioned on the order, pinned with a reliable checkpoint (so the sampled
-    boundaries cannot change if a task is retried or the plan re-runs), numbered inside
-    each partition, and shifted by the row counts of the preceding partitions (one row
-    per partition). ``order`` must be total for positions to be reproducible.
+    was just checked. Larger inputs are range partitioned on the order, pinned with a
+    reliable checkpoint (so the sampled boundaries cannot change if a task is retried or
+    the plan re-runs), numbered inside each partition, and shifted by the row counts of
+    the preceding partitions (one row per partition). ``order`` must be total for
+    positions to be reproducible.
     """
     cols = _sort_cols(order)
     # Materialise the input once: the count and the numbering then read the checkpoint

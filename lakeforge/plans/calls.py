@@ -116,6 +116,18 @@ def response_by_precinct(calls: DataFrame) -> DataFrame:
         F.avg("response_time").alias("avg_response_time"))
 
 
+def precinct_response_trend(calls: DataFrame) -> DataFrame:
+    """Per precinct and calendar week (Monday 00:00 UTC) of event time: calls reporting a
+    response time, their mean and their exact 90th percentile (interpolated). Response
+    times are whole minutes, so each group's distinct values stay few."""
+    timed = calls.where(F.col("response_time").isNotNull())
+    week = truncate_to("week", parse_timestamp(F.col("timestamp")))
+    return timed.groupBy("precinct", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("call_count"),
+        F.avg("response_time").alias("avg_response_time"),
+        F.percentile("response_time", F.lit(0.9)).alias("p90_response_time"))
+
+
 def response_time_quantiles_approx(calls: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of response time per precinct.
 
@@ -177,5 +189,9 @@ def response_by_precinct_job(spark: SparkSession, root: str) -> DataFrame:
     return response_by_precinct(_calls(spark, root))
 
 
+def precinct_response_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return precinct_response_trend(_calls(spark, root))
+
+
 def response_time_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return response_time_quantiles_approx(_calls(spark, root))

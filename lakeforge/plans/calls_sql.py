@@ -56,3 +56,9 @@ RESPONSE_BY_PRECINCT_SQL = f"""WITH {CALLS_CTES}
 SELECT precinct, CAST(count(response_time) AS BIGINT) AS call_count,
        avg(response_time) AS avg_response_time
 FROM parsed GROUP BY precinct"""
+
+PRECINCT_RESPONSE_TREND_SQL = f"""WITH {CALLS_CTES}
+SELECT precinct, date_trunc('week', TRY_CAST("timestamp" AS TIMESTAMP)) AS week_start,
+       CAST(count(*) AS BIGINT) AS call_count, avg(response_time) AS avg_response_time,
+       quantile_cont(response_time, 0.9) AS p90_response_time
+FROM parsed WHERE response_time IS NOT NULL GROUP BY 1, 2"""

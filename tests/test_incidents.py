@@ -29,6 +29,7 @@ CASES = [
     (calls.calls_by_day_job, calls_sql.CALLS_BY_DAY_SQL),
     (calls.calls_by_month_job, calls_sql.CALLS_BY_MONTH_SQL),
     (calls.response_by_precinct_job, calls_sql.RESPONSE_BY_PRECINCT_SQL),
+    (calls.precinct_response_trend_job, calls_sql.PRECINCT_RESPONSE_TREND_SQL),
     (calls.live_calls_job, calls_sql.LIVE_CALLS_SQL),
 ]
 

@@ -206,6 +206,20 @@ def incidents_in_period(silver: DataFrame, start: str, end: str,
                     "incident_date_clean"))
 
 
+def silver_loss_by_source(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per source: bronze rows read, rows without a usable id, rows kept in silver, and
+    the rest (repeats of an id and survivors without coordinates) as other drops. Both
+    sides are counted by one grouped aggregate each and joined on the few sources."""
+    read = bronze.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(missing_id(F.col("incident_id"))).alias("missing_id"))
+    kept = silver.groupBy("source").agg(F.count(F.lit(1)).alias("rows_kept"))
+    joined = read.join(kept, "source", "left")
+    kept_n = F.coalesce("rows_kept", F.lit(0))
+    return joined.select("source", "rows_read", "missing_id", kept_n.alias("rows_kept"),
+                         (F.col("rows_read") - F.col("missing_id") - kept_n).alias("other_drops"))
+
+
 def incident_quality_report(fact: DataFrame) -> DataFrame:
     """Not empty and required fields (critical), coordinate bounds (warning)."""
     return quality_report(fact, ["incident_id", "incident_date", "type_id", "location_id"],
@@ -449,6 +463,12 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return silver_incidents(read_bronze(spark, root))
 
 
+def silver_loss_by_source_job(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    bronze = read_bronze(spark, root)
+    return silver_loss_by_source(bronze, silver_incidents(bronze))
+
+
 def daily_type_source_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_type_source(_silver(spark, root))
 

@@ -212,3 +212,16 @@ BRONZE_ALL_FORMATS_SQL = """
 SELECT 'csv' AS format, CAST(count(*) AS BIGINT) AS rows FROM incident_feed
 UNION ALL SELECT 'json', CAST(count(*) AS BIGINT) FROM incident_feed
 UNION ALL SELECT 'parquet', CAST(count(*) AS BIGINT) FROM incident_feed"""
+
+SILVER_LOSS_BY_SOURCE_SQL = f"""WITH {SILVER_CTES},
+read_ AS (
+  SELECT source, count(*) AS rows_read,
+         count(*) FILTER (WHERE incident_id IS NULL
+                          OR trim(incident_id, ' ') IN ('', 'nan', 'None')) AS missing_id
+  FROM incident_feed GROUP BY source
+),
+kept AS (SELECT source, count(*) AS rows_kept FROM silver GROUP BY source)
+SELECT r.source, CAST(rows_read AS BIGINT) AS rows_read, CAST(missing_id AS BIGINT) AS missing_id,
+       CAST(coalesce(rows_kept, 0) AS BIGINT) AS rows_kept,
+       CAST(rows_read - missing_id - coalesce(rows_kept, 0) AS BIGINT) AS other_drops
+FROM read_ r LEFT JOIN kept k ON r.source = k.source"""

@@ -15,6 +15,7 @@ CASES = [
     (incidents.top_types_job, incidents_sql.TOP_TYPES_SQL),
     (incidents.daily_type_source_job, incidents_sql.DAILY_TYPE_SOURCE_SQL),
     (incidents.source_extent_job, incidents_sql.SOURCE_EXTENT_SQL),
+    (incidents.silver_loss_by_source_job, incidents_sql.SILVER_LOSS_BY_SOURCE_SQL),
     (incidents.incidents_in_period_job, incidents_sql.INCIDENTS_IN_PERIOD_SQL),
     (incidents.city_value_counts_job, incidents_sql.CITY_VALUE_COUNTS_SQL),
     (incidents.incident_quality_report_job, incidents_sql.INCIDENT_QUALITY_REPORT_SQL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -153,6 +154,9 @@ def incremental_pull(source: DataFrame, ts_col: str, state_path: str, target_pat
 def stored_mark(spark: SparkSession, state_path: str) -> str | None:
     """The stored high-water mark as ``yyyy-MM-dd HH:mm:ss`` text, or None before the
     first successful pull."""
+    local = state_path[len("file:"):] if state_path.startswith("file:") else state_path
+    if "://" not in state_path and not os.path.exists(local):
+        return None
     try:
         row = spark.read.parquet(state_path).agg(F.max("mark")).first()
     except AnalysisException:

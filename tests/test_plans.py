@@ -41,3 +41,12 @@ def test_city_summary_scans_are_pruned(spark, root):
 def test_hourly_trends_aggregates_before_the_shuffle(spark, root):
     plan = plan_of(calls.hourly_trends_job(spark, root))
     assert plan.index("partial_count") > 0
+
+
+def test_spreading_leaves_wide_inputs_alone(spark):
+    from lakeforge.operators.partitioning import spread_small_input
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert "Exchange" not in plan_of(spread_small_input(wide))
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread_small_input(narrow).rdd.getNumPartitions() == cores

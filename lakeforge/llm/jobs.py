@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import bpe, exact, language, licenses, packing, quality, simhash
+from lakeforge.llm import bpe, exact, language, licenses, packing, passages, quality, simhash, suffixes
 from lakeforge.session import table_path
 
 
@@ -33,6 +33,21 @@ def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, root))
 
 
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document also holds, exactly or nearly."""
+    return passages.repeated_passages(_documents(spark, root))
+
+
+def cut_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    cut = suffixes.drop_repeated_strings(docs, length=50)
+    return cut.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learnt from those that are not held out."""
     docs = _documents(spark, root)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.batches import text_groups
 from lakeforge.llm.features import LETTERS, sample_vectors, text_vectors
-from lakeforge.operators.ranking import top_k_per_group
 
 FEATURES = (LETTERS, 3, 2048)
 UNKNOWN = "und"
@@ -38,7 +37,7 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 
-def train_svm(x: np.ndarray, y: np.ndarray, classes: int, cost: float = 10.0, steps: int = 300) -> np.ndarray:
+def train_svm(x: np.ndarray, y: np.ndarray, classes: int, cost: float = 10.0, steps: int = 150) -> np.ndarray:
     """One-versus-rest linear machines with squared hinge loss: weights (features x classes).
 
     Accelerated gradient steps on the whole sample; the loss is smooth and convex, so the
@@ -98,14 +97,17 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  rows_per_language: int = 2000, sample_rows: int = 16_000) -> LanguageModel:
     """Learn from the texts and languages of a bounded sample of ``docs``.
 
-    Per language the rows with the smallest hashes of their ids are taken, at most
-    ``rows_per_language``, and at most ``sample_rows`` together. Rows whose id, text or
+    Rows are picked by a hash of their id, about ``rows_per_language`` of each language and at
+    most ``sample_rows`` together. Rows whose id, text or
     language is null teach nothing. Without any such row every text is ``und``.
     """
-    known = docs.where(F.col(id_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    ranked = top_k_per_group(known.select(id_col, lang_col), [lang_col], [F.xxhash64(id_col), F.col(id_col)],
-                             rows_per_language, "nth")
-    sample = ranked.orderBy("nth", lang_col).limit(sample_rows)
+    known = docs.where(F.col(id_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
+                       ).select(id_col, lang_col)
+    counts = known.groupBy(lang_col).count()
+    # An even share of each language by hash: no task has to see all rows of a common one.
+    part = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) / (1 << 40)
+    sample = (known.join(counts, lang_col).where(part * F.col("count") < rows_per_language)
+              .orderBy(F.xxhash64(id_col), id_col).limit(sample_rows))
     x, found = sample_vectors(docs, sample, id_col, text_col, lang_col, *FEATURES)
     lang = np.array(found, object)
     names = sorted(set(found))

@@ -55,13 +55,15 @@ class WordBpe:
         for token, i in [*vocab.items(), *special.items()]:
             self.tokens[i] = token
         symbols = _byte_symbols()
-        self.inner = np.array([vocab[s] for s in symbols], np.int64)
-        self.last = np.array([vocab[s + suffix] for s in symbols], np.int64)
+        self.inner = np.array([vocab[s] for s in symbols], np.uint32)
+        self.last = np.array([vocab[s + suffix] for s in symbols], np.uint32)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        keys = np.array([vocab[a] * self.size + vocab[b] for a, b in merges], np.int64)
+        if self.size > 1 << 16:
+            raise ValueError(f"{path}: pairs of more than 65,536 ids do not fit 32 bits")
+        keys = np.array([vocab[a] * self.size + vocab[b] for a, b in merges], np.uint32)
         order = np.argsort(keys, kind="stable")
-        self.pair_keys, self.pair_ranks = keys[order], order
-        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int32)
+        self.merged = np.array([vocab[a + b] for a, b in merges], np.uint32)
         self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special = special
@@ -72,7 +74,7 @@ class WordBpe:
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for text, i in self.special.items():
-            self._remember([text], np.array([i], np.int32), np.array([1]))
+            self._remember([f" {text}"], np.array([i], np.int32), np.array([1]))
 
     def _remember(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
@@ -84,16 +86,16 @@ class WordBpe:
         """Ids of all words (none empty) in one array, and the number of ids of each."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         raw = np.frombuffer(b"".join(words), np.uint8)
-        symbols, word = self.inner[raw], np.repeat(np.arange(len(words)), lengths)
+        symbols, word = self.inner[raw], np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         ends = np.cumsum(lengths) - 1
         symbols[ends] = self.last[raw[ends]]
         done_ids, done_words = [], []
         none = len(self.merged)
         while len(symbols):
-            keys = symbols[:-1] * self.size + symbols[1:]
+            keys = symbols[:-1] * np.uint32(self.size) + symbols[1:]
             at = np.minimum(np.searchsorted(self.pair_keys, keys), none - 1)
-            ranks = np.where((self.pair_keys[at] == keys) & (word[:-1] == word[1:]), self.pair_ranks[at], none)
-            ranks = np.append(ranks, none)
+            ranks = np.where((self.pair_keys[at] == keys) & (word[:-1] == word[1:]), self.pair_ranks[at], np.int32(none))
+            ranks = np.append(ranks, np.int32(none))
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(word))))
             over = best == none
@@ -112,9 +114,10 @@ class WordBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the ids of chunks, which may hold any number of words."""
-        chunks = sorted(chunks)
-        plain = [c.lower() if c.isascii() else self.normalize(c) for c in chunks]
-        split = [[c] if c.isalpha() and c.isascii() else self.pieces(c) for c in plain]
+        chunks = list(chunks)
+        # Up to U+00FF nothing composes and lower case is plain; the rest takes the library's way.
+        plain = [c.lower() if c.isascii() or max(c) < "\u0100" else self.normalize(c) for c in chunks]
+        split = [[c] if c.isalpha() else self.pieces(c) for c in plain]
         words = [w.encode() for pieces in split for w in pieces]
         ids, counts = self.merge(words) if words else (np.zeros(0, np.int64), np.zeros(0, np.int64))
         chunk = np.repeat(np.arange(len(chunks)), [len(p) for p in split])
@@ -123,13 +126,14 @@ class WordBpe:
     def _chunks(self, text: str) -> list[str]:
         """Cut at blanks and line feeds, which no word spans and no accent joins with.
 
-        Chunks are normalised when first seen, not in every text; other white space stays
-        inside a chunk until then.
+        Only ASCII is lower-cased here. Chunks are normalised when first seen, not in every
+        text; other white space stays inside a chunk until then. A special token gets a blank in
+        front, which no other chunk has.
         """
         if not any(s in text for s in self.special):
-            return text.replace("\n", " ").split(" ")
+            return text.encode().lower().replace(b"\n", b" ").decode().split(" ")
         return [c for i, part in enumerate(self.split_special(text))
-                for c in ([part] if i % 2 else part.replace("\n", " ").split(" "))]
+                for c in ([f" {part}"] if i % 2 else self._chunks(part))]
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each; null is empty."""

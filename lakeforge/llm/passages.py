@@ -135,6 +135,27 @@ def align(target: np.ndarray, source: np.ndarray, at: list[int], source_at: list
             todo += [(i, worst), (worst + 1, j)]
 
 
+def align_document(codes: np.ndarray, chains: list[dict], min_words: int, similarity: float) -> Iterator[tuple]:
+    """Passages of one document, from its longest chains on.
+
+    A chain whose links lie in passages found before says nothing new and is left out. The
+    copies of an edited text chain to many documents, but most of it to one.
+    """
+    covered = np.zeros(len(codes), bool)
+    for c in sorted(chains, key=lambda c: (-len(c["links"]), c["source"], c["links"][0]["at"])):
+        at = [x["at"] for x in c["links"]]
+        if all(covered[a] and covered[a + SEED_WORDS - 1] for a in at):
+            continue
+        low = max(0, at[0] - GROWTH)
+        target = codes[low:at[-1] + SEED_WORDS + GROWTH]
+        for start, end, source_start, share in align(
+                target, np.frombuffer(c["source_codes"], np.uint16), [a - low for a in at],
+                [x["source_at"] - c["source_from"] for x in c["links"]], min_words, similarity):
+            if not covered[low + start:low + end].all():
+                covered[low + start:low + end] = True
+                yield low + start, low + end, c["source"], source_start + c["source_from"], share
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
                       similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document (smaller id) also holds.
@@ -192,24 +213,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 start.alias(f"{side}_from")]
 
     with_source = (chained.join(coded.select(F.col("doc").alias("source"), "codes"), "source")
-                   .select("doc", "source", "links", *cut("codes", "source_at", "source")))
-    both = (with_source.join(coded, "doc")
-            .select("doc", "source", "links", "source_codes", "source_from", *cut("codes", "at", "target")))
+                   .select("doc", F.struct("source", "links", *cut("codes", "source_at", "source")).alias("chain")))
+    # The chains of a document together hold each of its seeds once.
+    both = with_source.groupBy("doc").agg(F.collect_list("chain").alias("chains")).join(coded, "doc")
 
     def align_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for r in batch.itertuples():
-                for start, end, source_start, share in align(
-                        np.frombuffer(r.target_codes, np.uint16), np.frombuffer(r.source_codes, np.uint16),
-                        [x["at"] - r.target_from for x in r.links],
-                        [x["source_at"] - r.source_from for x in r.links], min_words, similarity):
-                    rows.append((r.doc, start + r.target_from, end + r.target_from, r.source,
-                                 source_start + r.source_from, share))
+            rows = [(doc, *p) for doc, chains, codes in zip(batch["doc"], batch["chains"], batch["codes"])
+                    for p in align_document(np.frombuffer(codes, np.uint16), chains, min_words, similarity)]
             yield pd.DataFrame(rows, columns=["doc", "start", "end", "source_id", "source_start", "similarity"])
 
     found = both.mapInPandas(align_all, "doc long, start long, end long, source_id long, source_start long, similarity double")
-    return found.distinct().withColumnRenamed("doc", id_col)
+    return found.withColumnRenamed("doc", id_col)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

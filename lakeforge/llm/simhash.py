@@ -85,7 +85,7 @@ def link_bucket(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             here = queue.pop()
-            near = np.bitwise_count(rest ^ here) <= distance
+            near = np.bitwise_count((rest ^ here).view(np.uint64)) <= distance  # signed counts drop the sign
             for other in rest[near]:
                 yield int(here), int(other)
                 queue.append(other)

@@ -94,18 +94,26 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The bytes that a run's strings cover together, for runs in shared buckets."""
         for batch in batches:
-            for doc, text, wanted in zip(batch["doc"], batch["bytes"], batch["starts"]):
-                buckets, starts, counts = entered_suffixes(text, length)
-                at = np.flatnonzero(np.isin(starts, wanted))
-                cut = [text[s:s + n + length - 1] for s, n in zip(starts[at].tolist(), counts[at].tolist())]
-                yield pd.DataFrame({"bucket": buckets[at], "run": cut, "doc": doc, "start": starts[at]})
+            for lo in range(0, len(batch), 200):
+                part = batch.iloc[lo:lo + 200]
+                found = []
+                for text, wanted in zip(part["bytes"], part["starts"]):
+                    buckets, starts, counts = entered_suffixes(text, length)
+                    at = np.searchsorted(starts, np.sort(wanted))
+                    cut = [text[s:s + n + length - 1] for s, n in zip(starts[at].tolist(), counts[at].tolist())]
+                    found.append((buckets[at], cut, starts[at]))
+                yield pd.DataFrame({"bucket": np.concatenate([f[0] for f in found]), "run": [r for f in found for r in f[1]],
+                                    "doc": np.repeat(part["doc"].to_numpy(), [len(f[1]) for f in found]),
+                                    "start": np.concatenate([f[2] for f in found])})
 
     same_run = Window.partitionBy("bucket", "run")
     runs = stored(texts.join(shared, "doc").mapInPandas(strings, "bucket long, run binary, doc long, start int")
                   .withColumns({"first": F.min("doc").over(same_run),
                                 "mixed": F.min("run").over(bucket) != F.max("run").over(bucket)})
-                  .where("doc > first or mixed"), "suffix-runs")
-    whole = runs.where("doc > first").select("doc", "start", (F.col("start") + F.octet_length("run")).alias("end"))
+                  .where("doc > first or mixed")
+                  .select("doc", "start", (F.col("start") + F.octet_length("run")).alias("end"), "first",
+                          F.when(F.col("doc") == F.col("first"), F.col("run")).alias("run")), "suffix-runs")
+    whole = runs.where("doc > first").select("doc", "start", "end")
 
     # What is left are first copies of a run in buckets with other runs: compare string by string.
     each = F.transform(F.sequence(F.lit(1), F.octet_length("run") - length + 1),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lakeforge.functions.text import col_of
 
 EPOCH_MILLIS_TEXT = r"^[0-9]+(\.[0-9]*)?$"
+# A whole ISO date, optionally with a time and an offset; the date is that in UTC.
+ISO_TEXT = (r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+            r"([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\s*(Z|[+-][0-9]{2}:?[0-9]{2})?)?\s*$")
 # Epoch milliseconds whose microsecond value still fits in a 64-bit integer.
 _MAX_MILLIS = 9_000_000_000_000_000
 
@@ -19,7 +22,8 @@ def epoch_or_iso_date(c: Column | str) -> Column:
     digits = F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("long")
     from_millis = F.when(digits.between(0, _MAX_MILLIS),
                          F.to_date(F.timestamp_millis(digits)))
-    return F.when(text.rlike(EPOCH_MILLIS_TEXT), from_millis).otherwise(text.try_cast("date"))
+    from_iso = F.when(text.rlike(ISO_TEXT), F.coalesce(text.try_cast("timestamp").cast("date"), text.try_cast("date")))
+    return F.when(text.rlike(EPOCH_MILLIS_TEXT), from_millis).otherwise(from_iso)
 
 
 def parse_timestamp(c: Column | str) -> Column:

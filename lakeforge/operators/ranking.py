@@ -14,35 +14,23 @@ def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-# Up to this many rows, numbering in one task is cheaper than a distributed pass.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str,
                          start: int = 1, partitions: int | None = None,
-                         single_task_rows: int = SINGLE_TASK_ROWS,
                          materialize: bool = True) -> DataFrame:
     """Add ``name``: the position of each row (from ``start``) in a total ``order``.
 
-    The input is written once to the checkpoint folder (skipped with ``materialize=False``
-    when it is already stored and cheap to read twice) and counted. When the count is
-    within ``single_task_rows`` the rows are numbered by one window task, a bound that
-    was just checked. Larger inputs are range partitioned on the order, pinned with a
-    reliable checkpoint (so the sampled boundaries cannot change if a task is retried or
-    the plan re-runs), numbered inside each partition, and shifted by the row counts of
-    the preceding partitions (one row per partition). ``order`` must be total for
-    positions to be reproducible.
+    Rows are range partitioned on the order, pinned with a reliable checkpoint (so the
+    sampled boundaries cannot change if a task is retried or the plan re-runs), numbered
+    inside each partition, and shifted by the row counts of the preceding partitions (one
+    row per partition). ``order`` must be total for positions to be reproducible. The
+    sampling reads the input a second time: it is stored first, unless ``materialize`` is
+    false because it is a stored table already.
     """
     cols = _sort_cols(order)
-    # Materialise the input once: the count and the numbering then read the checkpoint
-    # instead of each recomputing the plan that produced the rows.
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     if materialize:
         df = df.checkpoint(eager=True)
-    if df.count() <= single_task_rows:
-        pos = F.row_number().over(Window.orderBy(*cols)) - 1 + start
-        return df.withColumn(name, pos.cast("long"))
-    spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *cols)
               .withColumn("_lf_part", F.spark_partition_id())

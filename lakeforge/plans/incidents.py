@@ -56,7 +56,7 @@ def silver_incidents(bronze: DataFrame) -> DataFrame:
     """Bronze to silver.
 
     1. Drop rows whose id is null, or empty, ``nan`` or ``None`` after trimming.
-    2. Keep one row per id: a row whose coordinates are both present (not null) if there
+    2. Keep one row per id: a row whose coordinates are both usable if there
        is one, then the latest ingestion time (text order), then the smallest row over
        all columns.
     3. Drop rows without usable coordinates (null or NaN), so an id whose survivor lacks
@@ -64,7 +64,7 @@ def silver_incidents(bronze: DataFrame) -> DataFrame:
     4. Add the trimmed, upper-cased type and the cleaned date (epoch milliseconds or ISO).
     """
     with_id = bronze.where(~missing_id(F.col("incident_id")))
-    both_present = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    both_present = has_coordinates(with_id)
     one = dedup_by_key(with_id, ["incident_id"], prefer=[~both_present],
                        newest_text="ingestion_timestamp")
     located = one.where(has_coordinates(one))

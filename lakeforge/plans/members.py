@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.functions.records import preview
 from lakeforge.operators.scd2 import (current_violations, detect_changes, scd2_close,
                                       scd2_merge, split_staging)
 from lakeforge.operators.tables import (append_batch, append_with_ids, insert_if_absent,
@@ -108,6 +109,12 @@ def scd2_current_job(spark: SparkSession, root: str) -> DataFrame:
                                                     "address", "start_date")
 
 
+def preview_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten current rows of the customer history."""
+    history, _ = _tables(spark, root)
+    return preview(history.where("is_current"), 10, [KEY, "start_date"])
+
+
 def insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
     """New staged customers appended to the dimension's additions; returns them."""
     history, staged = _tables(spark, root)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +134,7 @@ def incremental_pull(source: DataFrame, ts_col: str, state_path: str, target_pat
     Each pull writes its own folder under the target, named after the mark it started
     from, replacing that folder if it exists. A stop between the write and the mark
     update makes the restart pull from the same mark into the same folder, so no row is
-    stored twice. The mark lives in a one-row Parquet folder. For a JDBC source the
+    stored twice. Marks are added to a Parquet folder, and the largest counts. For a JDBC source the
     comparison reaches the database as a pushed-down filter.
     """
     spark = source.sparkSession
@@ -147,21 +146,19 @@ def incremental_pull(source: DataFrame, ts_col: str, state_path: str, target_pat
     batch = spark.read.parquet(folder)
     new_mark = batch.agg(F.date_format(F.max(ts), TIMESTAMP_FORMAT).alias("mark"))
     if new_mark.first()["mark"] is not None:
-        new_mark.write.mode("overwrite").parquet(state_path)
+        new_mark.write.mode("append").parquet(state_path)  # a stop here leaves the old mark
     return fresh
 
 
 def stored_mark(spark: SparkSession, state_path: str) -> str | None:
     """The stored high-water mark as ``yyyy-MM-dd HH:mm:ss`` text, or None before the
     first successful pull."""
-    local = state_path[len("file:"):] if state_path.startswith("file:") else state_path
-    if "://" not in state_path and not os.path.exists(local):
-        return None
     try:
-        row = spark.read.parquet(state_path).agg(F.max("mark")).first()
-    except AnalysisException:
+        return spark.read.schema("mark string").parquet(state_path).agg(F.max("mark")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return row[0]
 
 
 # Jobs over a data root holding the shop_* tables.

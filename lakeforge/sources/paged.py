@@ -4,7 +4,8 @@ A feed is a function ``fetch(offset, limit) -> list[dict]`` (an HTTP call in pro
 The reader has ``parallelism`` partitions; partition ``i`` fetches pages ``i``,
 ``i + parallelism``, ``i + 2 * parallelism`` ... and stops at its first short page, so
 pages are pulled concurrently on executors and nothing passes through the driver. A page
-that fails raises, failing the task so Spark retries it.
+that fails raises, failing the task so Spark retries it, and so does a short page with more
+rows behind it.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ def read_paged(spark: SparkSession, fetch: Callable[[int, int], list], schema: S
                 for r in rows:
                     yield tuple(r.get(n) for n in names) if isinstance(r, dict) else tuple(r)
                 if len(rows) < page_size:
+                    # A feed ends with a short page; rows behind one would be lost.
+                    if rows and fetch((page + 1) * page_size, page_size):
+                        raise ValueError(f"page {page} of the feed is short but not its last")
                     return
                 page += parallelism
 

@@ -57,13 +57,13 @@ def test_dedup_by_key_prefers_then_newest_then_smallest(spark):
                    "k3": (None, "2025-01-01", "c")}
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_global_position_matches_row_number(spark, limit):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_global_position_matches_row_number(spark, partitions):
     random.seed(7)
     rows = [(random.choice(["a", "b", None, "c"]), random.randint(0, 50), i) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, v int, id int")
     order = [F.col("g").asc_nulls_last(), F.col("v").desc(), F.col("id").asc()]
-    got = with_global_position(df, order, "pos", start=1, single_task_rows=limit)
+    got = with_global_position(df, order, "pos", start=1, partitions=partitions)
     want = df.withColumn("want", F.row_number().over(Window.orderBy(*order)))
     joined = got.join(want, "id")
     assert joined.where(F.col("pos") != F.col("want")).count() == 0

@@ -94,6 +94,33 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
     return chains
 
 
+def telling_chains(links: list[dict], min_words: int) -> list[dict]:
+    """The chains of one document, longest first, without those that lie inside longer ones.
+
+    Among copies with small edits, the words around each edit link to some other copy, while
+    all the rest links to the first. Such a chain adds no passage: it lies between links of a
+    longer chain that leave no room for ``min_words`` words.
+    """
+    by_source: dict[int, list[tuple[int, int]]] = {}
+    for x in links:
+        by_source.setdefault(x["source"], []).append((x["at"], x["source_at"]))
+    found = []
+    for source, pairs in by_source.items():
+        at, source_at = np.array(pairs).T
+        found += [(source, [pairs[i] for i in c]) for c in chain(at, source_at)]
+    covered = np.zeros(max(x["at"] for x in links) + SEED_WORDS, bool)
+    out = []
+    for source, pairs in sorted(found, key=lambda c: (-len(c[1]), c[0], c[1][0])):
+        if all(covered[a] for a, _ in pairs):
+            continue
+        last = pairs[0][0]
+        for a, _ in pairs:
+            covered[last if a - last < min_words else a:a + SEED_WORDS] = True
+            last = a
+        out.append({"source": source, "links": [{"at": a, "source_at": b} for a, b in pairs]})
+    return out
+
+
 def _same_from_start(a: np.ndarray, b: np.ndarray) -> int:
     """How many leading elements two arrays share."""
     n = min(len(a), len(b))
@@ -192,18 +219,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .where("first.doc < last").select("seed", "half", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")))
     links = seeded.join(owners, ["seed", "half"]).where("doc > source").select("doc", "source", "at", "source_at")
 
-    @F.pandas_udf("array<array<struct<at: int, source_at: int>>>")
-    def chains(pairs: pd.Series) -> pd.Series:
-        out = []
-        for pair in pairs:
-            at = np.array([p["at"] for p in pair])
-            source_at = np.array([p["source_at"] for p in pair])
-            out.append([[{"at": at[i], "source_at": source_at[i]} for i in c] for c in chain(at, source_at)])
-        return pd.Series(out)
-
-    # A group holds at most the seeds of one document.
-    chained = stored(links.groupBy("doc", "source").agg(F.collect_list(F.struct("at", "source_at")).alias("pairs"))
-                     .select("doc", "source", F.explode(chains("pairs")).alias("links")), "chains")
+    @F.pandas_udf("array<struct<source: long, links: array<struct<at: int, source_at: int>>>>")
+    def chains(documents: pd.Series) -> pd.Series:
+        return pd.Series([telling_chains(d, min_words) for d in documents])
+
+    # A group holds each seed of one document once.
+    chained = stored(links.groupBy("doc").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("found"))
+                     .select("doc", F.explode(chains("found")).alias("chain")).select("doc", "chain.*"), "chains")
 
     def cut(codes: str, place: str, side: str) -> list[Column]:
         """The words from the first link to the last, with room to grow."""

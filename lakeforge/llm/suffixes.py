@@ -10,6 +10,7 @@ enters too; and refinement stops at the length asked for, as no order beyond it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,28 +19,58 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.batches import fresh_name, stored
 
-GRAM = 16
+GRAM = 24
 #: Low bits of a packed number hold the position in a block, the others the hash.
 PLACE_BITS = 22
+BLOCK = 1 << (PLACE_BITS - 1)
+#: An odd number; its powers weigh the places of a string in its hash.
+WEIGHT = 0xD6E8FEB86659FD93
 
 
-def entered_suffixes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The suffixes to enter for all strings of ``length`` bytes in a text.
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> np.uint64(32)
+    return values * np.uint64(WEIGHT)
 
-    Neighbouring strings mostly enter the same suffix and form a run. Per run: the bucket (hash
-    of the suffix's first bytes), where its first string starts, and how many strings it has.
-    """
-    buckets, starts, counts = [], [], []
-    block = 1 << (PLACE_BITS - 1)
-    for base in range(0, len(text) - length + 1, block):
-        part = text[base:base + block + length - 1]
+
+@cache
+def _weights(length: int) -> np.ndarray:
+    """Powers of ``WEIGHT`` for all places in a block of strings."""
+    return np.cumprod(np.append(np.uint64(1), np.full(BLOCK + length, WEIGHT, np.uint64)))
+
+
+class Block:
+    """Part of a text in which up to ``BLOCK`` strings start, with running sums of its bytes' hashes."""
+
+    def __init__(self, text: bytes, base: int, length: int):
+        part = text[base:base + BLOCK + length - 1]
         eight = np.empty(len(part) - 7, "<u8")
         for o in range(8):
             eight[o::8] = np.frombuffer(part, "<u8", (len(part) - o) // 8, o)
-        packed = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:]
-        packed *= np.uint64(0xD6E8FEB86659FD93)
-        packed ^= packed >> np.uint64(32)
-        packed *= np.uint64(0x9E3779B97F4A7C15)
+        self.base, self.weights = base, _weights(length)
+        self.mixed = _mix(eight)
+        self.sums = np.append(np.uint64(0), np.cumsum(self.mixed * self.weights[:len(eight)]))
+
+    def hashes(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """Hashes of the strings of ``size`` bytes at ``start`` (in the block), equal wherever they stand."""
+        return ((self.sums[start + size - 7] - self.sums[start]) * self.weights[len(self.weights) - 1 - start]).view(np.int64)
+
+
+def blocks(text: bytes, length: int) -> Iterator[Block]:
+    return (Block(text, base, length) for base in range(0, len(text) - length + 1, BLOCK))
+
+
+def entered_suffixes(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """The suffixes to enter for all strings of ``length`` bytes in a text.
+
+    Neighbouring strings mostly enter the same suffix and form a run. Per run: the bucket (hash
+    of the suffix's first bytes), where its first string starts, how many strings it has, and a
+    hash of the bytes that they cover together.
+    """
+    found = [(np.zeros(0, np.int64),) * 4]
+    for block in blocks(text, length):
+        m = block.mixed
+        packed = _mix(_mix(m[:-16] ^ m[8:-8] >> np.uint64(1)) ^ m[16:])
         packed = packed >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(packed), dtype=np.uint64)
         width, wanted = 1, length - GRAM + 1
         while width < wanted:  # minima over windows of doubling width
@@ -47,12 +78,24 @@ def entered_suffixes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray,
             packed = np.minimum(packed[:-step], packed[step:])
             width += step
         first = np.flatnonzero(np.append(True, packed[1:] != packed[:-1]))
-        buckets.append(packed[first] >> np.uint64(PLACE_BITS))
-        starts.append(first + base)
-        counts.append(np.diff(np.append(first, len(packed))))
-    if not buckets:
-        return (np.zeros(0, np.int64),) * 3
-    return np.concatenate(buckets).astype(np.int64), np.concatenate(starts), np.concatenate(counts)
+        counts = np.diff(np.append(first, len(packed)))
+        found.append(((packed[first] >> np.uint64(PLACE_BITS)).astype(np.int64), first + block.base, counts,
+                      block.hashes(first, counts + length - 1)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def string_hashes(text: bytes, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every string in the given runs of a text, run after run; runs are in order."""
+    found = [np.zeros(0, np.int64)]
+    for block in blocks(text, length):
+        lo, hi = np.searchsorted(starts, [block.base, block.base + BLOCK])
+        found.append(block.hashes(_each(starts[lo:hi], counts[lo:hi]) - block.base, length))
+    return np.concatenate(found)
+
+
+def _each(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of all runs, one after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -69,7 +112,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Byte spans (doc, start, end) covered by a string that also starts in a smaller id's text.
 
-    Spans of one document may overlap. ``length`` is at least 24 bytes. Rows with a null id or
+    Spans of one document may overlap. ``length`` is at least 32 bytes. Rows with a null id or
     text have no spans and cause none; rows with one id are one document.
     """
     if length < GRAM + 8:
@@ -81,47 +124,48 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for lo in range(0, len(batch), 200):
                 part = batch.iloc[lo:lo + 200]
-                runs = [entered_suffixes(b, length) for b in part["bytes"]]
-                yield pd.DataFrame({"bucket": np.concatenate([r[0] for r in runs]),
-                                    "doc": np.repeat(part["doc"].to_numpy(), [len(r[0]) for r in runs]),
-                                    "start": np.concatenate([r[1] for r in runs])})
-
-    bucket = Window.partitionBy("bucket")
-    shared = (texts.mapInPandas(enter, "bucket long, doc long, start int")
-              .withColumns({"low": F.min("doc").over(bucket), "high": F.max("doc").over(bucket)})
-              .where("low < high").groupBy("doc").agg(F.collect_list("start").alias("starts")))
-
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The bytes that a run's strings cover together, for runs in shared buckets."""
+                found = [entered_suffixes(b, length) for b in part["bytes"]]
+                bucket, start, strings, run = (np.concatenate(x) for x in zip(*found))
+                yield pd.DataFrame({"bucket": bucket, "run": run, "doc": np.repeat(part["doc"].to_numpy(), [len(f[0]) for f in found]),
+                                    "place": start * length + strings})
+
+    # One number holds where a run starts and how many strings it has, which keeps the shuffle small.
+    start, strings = F.expr(f"place div {length}"), F.col("place") % length
+    # Runs in buckets of several documents; of those, copies of an earlier document's run, and
+    # first copies in buckets that also hold other runs.
+    bucket, same_run = Window.partitionBy("bucket"), Window.partitionBy("bucket", "run")
+    runs = stored(texts.mapInPandas(enter, "bucket long, run long, doc long, place long")
+                  .withColumns({"low": F.min("doc").over(bucket), "high": F.max("doc").over(bucket),
+                                "mixed": F.min("run").over(bucket) != F.max("run").over(bucket)})
+                  .where("low < high").withColumn("first", F.min("doc").over(same_run))
+                  .where("doc > first or mixed")
+                  .select("doc", "place", "first", F.when(F.col("doc") == F.col("first"), F.col("bucket")).alias("bucket")),
+                  "suffix-runs")
+    whole = runs.where("doc > first").select("doc", start.alias("start"), (start + strings + (length - 1)).alias("end"))
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every string of the listed runs."""
         for batch in batches:
+            batch = batch[batch["bytes"].notna() & batch["runs"].notna()]
             for lo in range(0, len(batch), 200):
-                part = batch.iloc[lo:lo + 200]
                 found = []
-                for text, wanted in zip(part["bytes"], part["starts"]):
-                    buckets, starts, counts = entered_suffixes(text, length)
-                    at = np.searchsorted(starts, np.sort(wanted))
-                    cut = [text[s:s + n + length - 1] for s, n in zip(starts[at].tolist(), counts[at].tolist())]
-                    found.append((buckets[at], cut, starts[at]))
-                yield pd.DataFrame({"bucket": np.concatenate([f[0] for f in found]), "run": [r for f in found for r in f[1]],
-                                    "doc": np.repeat(part["doc"].to_numpy(), [len(f[1]) for f in found]),
-                                    "start": np.concatenate([f[2] for f in found])})
-
-    same_run = Window.partitionBy("bucket", "run")
-    runs = stored(texts.join(shared, "doc").mapInPandas(strings, "bucket long, run binary, doc long, start int")
-                  .withColumns({"first": F.min("doc").over(same_run),
-                                "mixed": F.min("run").over(bucket) != F.max("run").over(bucket)})
-                  .where("doc > first or mixed")
-                  .select("doc", "start", (F.col("start") + F.octet_length("run")).alias("end"), "first",
-                          F.when(F.col("doc") == F.col("first"), F.col("run")).alias("run")), "suffix-runs")
-    whole = runs.where("doc > first").select("doc", "start", "end")
-
-    # What is left are first copies of a run in buckets with other runs: compare string by string.
-    each = F.transform(F.sequence(F.lit(1), F.octet_length("run") - length + 1),
-                       lambda i: F.struct(F.xxhash64(F.substring(F.col("run"), i, F.lit(length))).alias("a"),
-                                          F.hash(F.substring(F.col("run"), i, F.lit(length))).alias("b")))
-    single = (runs.where("doc = first").select("doc", "start", F.posexplode(each).alias("i", "s"))
-              .select("doc", (F.col("start") + F.col("i")).alias("start"), "s.a", "s.b")
-              .withColumn("first", F.min("doc").over(Window.partitionBy("a", "b"))).where("doc > first")
+                for doc, text, listed in batch.iloc[lo:lo + 200].itertuples(index=False):
+                    place, bucket = np.asarray(listed, np.int64).reshape(-1, 2).T
+                    order = np.argsort(place)
+                    start, strings = place[order] // length, place[order] % length
+                    strings = np.clip(len(text) - length + 1 - start, 0, strings)  # another row of this id may be longer
+                    found.append((np.repeat(bucket[order], strings), string_hashes(text, start, strings, length),
+                                  np.full(strings.sum(), doc), _each(start, strings)))
+                yield pd.DataFrame(dict(zip(("bucket", "string", "doc", "start"), map(np.concatenate, zip(*found)))))
+
+    # First copies may still share some of their strings with other runs of the bucket. Texts are
+    # joined whole and unfiltered, so that Spark can use their shuffle again where the spans are cut.
+    listed = (runs.where("doc = first").groupBy(F.col("doc").alias("listed_doc"))
+              .agg(F.flatten(F.collect_list(F.array("place", "bucket"))).alias("runs")))
+    single = (docs.select(docs[id_col], docs[text_col]).join(listed, docs[id_col].cast("long") == listed["listed_doc"], "left")
+              .select(docs[id_col].cast("long").alias("doc"), docs[text_col].cast("binary").alias("bytes"), listed["runs"])
+              .mapInPandas(split, "bucket long, string long, doc long, start long")
+              .withColumn("first", F.min("doc").over(Window.partitionBy("bucket", "string"))).where("doc > first")
               .select("doc", "start", (F.col("start") + length).alias("end")))
     return whole.unionByName(single)
 
@@ -131,14 +175,14 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with the bytes that are left of each text and the spans removed from it.
 
     New columns: ``kept`` (binary, as a cut may fall inside a character) and ``removed``
-    (array<struct<start: int, end: int>>, maximal runs in order). Null and empty texts keep no
+    (array<struct<start: long, end: long>>, maximal runs in order). Null and empty texts keep no
     bytes. Columns of ``docs`` with these names are replaced.
     """
     key, spans, cut = (fresh_name(docs.columns, n) for n in ("span_doc", "spans", "cut"))
     found = (repeated_spans(docs, id_col, text_col, length).groupBy(F.col("doc").alias(key))
              .agg(F.collect_list(F.struct("start", "end")).alias(spans)))
 
-    @F.pandas_udf("kept binary, removed array<struct<start: int, end: int>>")
+    @F.pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
     def remove(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
         rows = []
         for text, some in zip(texts, lists):

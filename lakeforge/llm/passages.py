@@ -94,30 +94,16 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
     return chains
 
 
-def telling_chains(links: list[dict], min_words: int) -> list[dict]:
-    """The chains of one document, longest first, without those that lie inside longer ones.
-
-    Among copies with small edits, the words around each edit link to some other copy, while
-    all the rest links to the first. Such a chain adds no passage: it lies between links of a
-    longer chain that leave no room for ``min_words`` words.
-    """
+def document_chains(links: list[dict]) -> list[dict]:
+    """All chains of one document. Only alignment tells which of them give a passage."""
     by_source: dict[int, list[tuple[int, int]]] = {}
     for x in links:
         by_source.setdefault(x["source"], []).append((x["at"], x["source_at"]))
-    found = []
+    out = []
     for source, pairs in by_source.items():
         at, source_at = np.array(pairs).T
-        found += [(source, [pairs[i] for i in c]) for c in chain(at, source_at)]
-    covered = np.zeros(max(x["at"] for x in links) + SEED_WORDS, bool)
-    out = []
-    for source, pairs in sorted(found, key=lambda c: (-len(c[1]), c[0], c[1][0])):
-        if all(covered[a] for a, _ in pairs):
-            continue
-        last = pairs[0][0]
-        for a, _ in pairs:
-            covered[last if a - last < min_words else a:a + SEED_WORDS] = True
-            last = a
-        out.append({"source": source, "links": [{"at": a, "source_at": b} for a, b in pairs]})
+        out += [{"source": source, "links": [{"at": pairs[i][0], "source_at": pairs[i][1]} for i in c]}
+                for c in chain(at, source_at)]
     return out
 
 
@@ -221,7 +207,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     @F.pandas_udf("array<struct<source: long, links: array<struct<at: int, source_at: int>>>>")
     def chains(documents: pd.Series) -> pd.Series:
-        return pd.Series([telling_chains(d, min_words) for d in documents])
+        return pd.Series([document_chains(d) for d in documents])
 
     # A group holds each seed of one document once.
     chained = stored(links.groupBy("doc").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("found"))

@@ -121,6 +121,21 @@ def test_passages(docs):
     assert (found[1, 0].start, found[1, 0].end) == (0, 300) and 0.99 < found[1, 0].similarity < 1
 
 
+def test_copy_of_a_text_built_on_a_common_template(spark):
+    """The template alone, shared with a still earlier text, must not hide the whole copy."""
+    texts = []
+    for case in range(20):
+        template = [words(f"{case} {i}", 35) for i in range(7)]
+        # Made-up texts: the parts of the template with 20 other words between them.
+        other, original = (" ".join(" ".join(words(f"{case} {i} {name}", 20 if i else 0) + part) for i, part in enumerate(template))
+                           for name in ("other", "original"))
+        texts += [other, original, original]
+    copied = np.zeros((len(texts), 365), bool)
+    for r in rows(passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))):
+        copied[r.doc_id, r.start:r.end] = True
+    assert copied[2::3].mean(axis=1).min() > 0.9
+
+
 def test_drop_passages_leaves_other_texts_alone(docs):
     before = {r.doc_id: r.text for r in rows(docs)}
     left = passages.drop_repeated_passages(docs)

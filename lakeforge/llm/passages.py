@@ -1,10 +1,10 @@
-"""Passages that documents share, also with small edits, by collinear chaining.
+"""Passages that documents share, also with many small edits, by collinear chaining.
 
 Words become 16-bit codes. Runs of ``SEED_WORDS`` words are hashed, and of ``WINDOW``
-neighbouring hashes the smallest is a seed, so a shared stretch of 23 words has a shared seed.
+neighbouring hashes the smallest is a seed, so every few unchanged words have a shared seed.
 Each seed links a document to the first one that holds it: links grow with the text, not with
 the square of how often it is repeated. Links in the same order in both documents are chained,
-and each chain is aligned word by word.
+and the words between and around the links of each chain are aligned in a narrow band.
 """
 
 from __future__ import annotations
@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.batches import fresh_name, stored, text_groups
 
-SEED_WORDS = 8
-WINDOW = 16
+SEED_WORDS = 5
+WINDOW = 4
 #: Cost of each word between two links of a chain, on both sides together.
 GAP_COST = 0.1
-#: Words by which a passage can grow beyond its outer links. A shared stretch has a link within
-#: ``WINDOW`` words; more helps only texts that repeat themselves, whose links are ambiguous.
+#: Words by which a passage can grow beyond its outer links, whose seeds may all have been held
+#: first by other documents.
 GROWTH = 200
+#: Most words that one edit adds, drops or replaces, unless a link stands behind it.
+BAND = 8
+#: Price of a differing word against a matching one where a passage ends, and the score below
+#: the best one at which growing stops.
+DIFFER_COST, DROP = 1.5, 20.0
 
 
 class WordCodes:
@@ -60,12 +65,16 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[at].view(np.int64), at
 
 
-def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
-    """Chains of links (indexes into both arrays) that go forward in both documents.
+def chain(at: np.ndarray, source_at: np.ndarray, words: np.ndarray | None = None) -> list[list[int]]:
+    """Chains of links (indexes into the arrays) that go forward in both documents.
 
-    Each link joins the chain before it that scores best after the cost of the gap, found in a
-    Fenwick tree of maxima over the source positions.
+    ``words`` are the lengths of the links, by default one seed each. Each link joins the chain
+    before it that scores best after the cost of the gap, found in a Fenwick tree of maxima over
+    the source positions.
     """
+    if len(at) == 1:
+        return [[0]]
+    size = [SEED_WORDS] * len(at) if words is None else words.tolist()
     order = np.lexsort((source_at, at)).tolist()
     places = np.unique(source_at).tolist()
     tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(places) + 1)
@@ -77,8 +86,8 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
         while i:
             best, i = max(best, tree[i]), i & (i - 1)
         gain = best[0] - GAP_COST * here
-        score[j], before[j] = SEED_WORDS + max(gain, 0.0), best[1] if gain > 0 else -1
-        entry, i = (score[j] + GAP_COST * here, j), rank + 1
+        score[j], before[j] = size[j] + max(gain, 0.0), best[1] if gain > 0 else -1
+        entry, i = (score[j] + GAP_COST * (here + 2 * (size[j] - SEED_WORDS)), j), rank + 1
         while i < len(tree):
             tree[i] = max(tree[i], entry)
             i += i & -i
@@ -95,57 +104,107 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[int]]:
 
 
 def document_chains(links: list[dict]) -> list[dict]:
-    """All chains of one document. Only alignment tells which of them give a passage."""
-    by_source: dict[int, list[tuple[int, int]]] = {}
-    for x in links:
-        by_source.setdefault(x["source"], []).append((x["at"], x["source_at"]))
-    out = []
-    for source, pairs in by_source.items():
-        at, source_at = np.array(pairs).T
-        out += [{"source": source, "links": [{"at": pairs[i][0], "source_at": pairs[i][1]} for i in c]}
-                for c in chain(at, source_at)]
-    return out
-
-
-def _same_from_start(a: np.ndarray, b: np.ndarray) -> int:
-    """How many leading elements two arrays share."""
-    n = min(len(a), len(b))
-    differs = np.flatnonzero(a[:n] != b[:n])
-    return int(differs[0]) if len(differs) else n
-
-
-def align(target: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int], min_words: int,
+    """All chains of one document. Seeds that overlap or touch alike in both texts are one link."""
+    source, at, source_at = np.array([(x["source"], x["at"], x["source_at"]) for x in links], np.int64).T
+    order = np.lexsort((at, at - source_at, source))
+    source, at, source_at = source[order], at[order], source_at[order]
+    same = (np.diff(source) == 0) & (np.diff(at - source_at) == 0) & (np.diff(at) <= SEED_WORDS)
+    first = np.flatnonzero(np.r_[True, ~same])
+    last = np.r_[first[1:], len(at)] - 1
+    words = at[last] - at[first] + SEED_WORDS
+    source, at, source_at = source[first], at[first], source_at[first]
+    borders = np.flatnonzero(np.r_[True, np.diff(source) != 0, True]).tolist()
+    return [{"source": int(source[lo]), "links": [
+                {"at": int(at[lo + i]), "source_at": int(source_at[lo + i]), "words": int(words[lo + i])} for i in c]}
+            for lo, hi in zip(borders, borders[1:]) for c in chain(at[lo:hi], source_at[lo:hi], words[lo:hi])]
+
+
+#: Ways past an edit (words to skip on both sides), shortest first, and how many words must
+#: agree behind it: more where the texts shift against each other.
+STEPS = [(i, j, 1 if i == j else 2) for n in range(1, BAND + 1)
+         for i, j in [(n, n), *((n, k) for k in range(n)), *((k, n) for k in range(n))]]
+
+
+def follow(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
+    """Runs of equal words (start in a, start in b, length) from the start of both texts on.
+
+    Ends where the texts have nothing in common for longer than an edit, or too little.
+    """
+    runs, i, j, score, best = [], 0, 0, 0.0, 0.0
+    n_a, n_b = len(a), len(b)
+    while True:
+        start = i
+        while i < n_a and j < n_b and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        if i > start:
+            runs.append((start, j - i + start, i - start))
+            score += i - start
+            best = max(best, score)
+        for di, dj, n in STEPS:
+            if a[i + di:i + di + n] == b[j + dj:j + dj + n] and i + di + n <= n_a and j + dj + n <= n_b:
+                break
+        else:
+            return runs
+        i, j, score = i + di, j + dj, score - DIFFER_COST * max(di, dj)
+        if score < best - DROP:
+            return runs
+
+
+def _follow_back(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
+    """As ``follow``, from the end of both texts back; runs in the order of the text."""
+    return [(len(a) - i - n, len(b) - j - n, n) for i, j, n in reversed(follow(a[::-1], b[::-1]))]
+
+
+def matching_runs(target: list[int], source: list[int], links: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Runs of equal words along a chain of links, between them and beyond the outer ones."""
+    runs = _follow_back(target[:links[0][0]], source[:links[0][1]])
+    i = j = None
+    for at, source_at, n in links:
+        if i is not None:
+            skip = max(i - at, j - source_at, 0)  # what the link before has taken
+            if skip >= n:
+                continue
+            at, source_at, n = at + skip, source_at + skip, n - skip
+            gap, source_gap = target[i:at], source[j:source_at]
+            ahead = follow(gap, source_gap)
+            x, y = (ahead[-1][0] + ahead[-1][2], ahead[-1][1] + ahead[-1][2]) if ahead else (0, 0)
+            runs += [(i + p, j + q, m) for p, q, m in ahead]
+            runs += [(i + x + p, j + y + q, m) for p, q, m in _follow_back(gap[x:], source_gap[y:])]
+        runs.append((at, source_at, n))
+        i, j = at + n, source_at + n
+    return runs + [(i + p, j + q, m) for p, q, m in follow(target[i:], source[j:])]
+
+
+def align(target: list[int], source: list[int], links: list[tuple[int, int, int]], min_words: int,
           similarity: float) -> Iterator[tuple[int, int, int, float]]:
     """Passages along a chain: start and end in the target, start in the source, similarity.
 
-    Links hold exactly; the words between two links are matched from both ends, and the outer
-    links grow outwards as long as the words agree. A stretch that is not similar enough is cut
-    at its worst gap, and both parts are looked at again.
+    The longest stretch that is similar enough is taken, without ends that mostly differ, and
+    what is left on both sides is looked at again.
     """
-    ends, source_ends = [a + SEED_WORDS for a in at], [a + SEED_WORDS for a in source_at]
-    # Words that agree after each link and before each link; the ends count as gaps too.
-    after, before = [], [_same_from_start(target[:at[0]][::-1], source[:source_at[0]][::-1])]
-    for i in range(len(at) - 1):
-        gap, source_gap = target[ends[i]:at[i + 1]], source[source_ends[i]:source_at[i + 1]]
-        after.append(_same_from_start(gap, source_gap))
-        before.append(_same_from_start(gap[after[i]:][::-1], source_gap[after[i]:][::-1]))
-    after.append(_same_from_start(target[ends[-1]:], source[source_ends[-1]:]))
-    wrong = [max(at[i + 1] - ends[i], source_at[i + 1] - source_ends[i], 0) - after[i] - before[i + 1]
-             for i in range(len(at) - 1)]
-    todo = [(0, len(at) - 1)]
+    at, source_at, words = np.array(matching_runs(target, source, links)).T
+    ends = at + words
+    differ = np.r_[0, np.maximum(at[1:] - ends[:-1], source_at[1:] - (source_at + words)[:-1])]
+    same, wrong = np.cumsum(words), np.cumsum(differ)
+    # A stretch from run i to run j is similar enough if high[j] >= low[i].
+    price = similarity / max(1 - similarity, 1e-9)
+    high, low = same - price * wrong, same - words - price * wrong
+    end_high, end_low = same - DIFFER_COST * wrong, same - words - DIFFER_COST * wrong
+    todo = [(0, len(at))]
     while todo:
-        i, j = todo.pop()
-        grow_left = before[i]
-        start, end = at[i] - grow_left, ends[j] + after[j]
-        if end - start < min_words:
+        lo, hi = todo.pop()
+        if hi <= lo or ends[hi - 1] - at[lo] < min_words:
             continue
-        differ = sum(wrong[i:j])
-        share = 1 - differ / max(end - start, source_ends[j] + after[j] - source_at[i] + grow_left)
-        if share >= similarity:
-            yield start, end, source_at[i] - grow_left, share
-        else:
-            worst = max(range(i, j), key=wrong.__getitem__)
-            todo += [(i, worst), (worst + 1, j)]
+        reach = np.maximum.accumulate(high[lo:hi][::-1])  # best end from each run on, from the last back
+        far = hi - 1 - np.searchsorted(reach, low[lo:hi] - 1e-6)
+        i = lo + int(np.argmax(ends[far] - at[lo:hi]))
+        j = int(far[i - lo])
+        j = i + int(np.argmax(end_high[i:j + 1]))
+        i += int(np.argmin(end_low[i:j + 1]))
+        if ends[j] - at[i] >= min_words:
+            equal = int(same[j] - same[i] + words[i])
+            yield int(at[i]), int(ends[j]), int(source_at[i]), equal / (equal + int(wrong[j] - wrong[i]))
+        todo += [(lo, i), (j + 1, hi)]
 
 
 def align_document(codes: np.ndarray, chains: list[dict], min_words: int, similarity: float) -> Iterator[tuple]:
@@ -155,15 +214,15 @@ def align_document(codes: np.ndarray, chains: list[dict], min_words: int, simila
     copies of an edited text chain to many documents, but most of it to one.
     """
     covered = np.zeros(len(codes), bool)
-    for c in sorted(chains, key=lambda c: (-len(c["links"]), c["source"], c["links"][0]["at"])):
-        at = [x["at"] for x in c["links"]]
-        if all(covered[a] and covered[a + SEED_WORDS - 1] for a in at):
+    for c in sorted(chains, key=lambda c: (-sum(x["words"] for x in c["links"]), c["source"], c["links"][0]["at"])):
+        links = [(x["at"], x["source_at"], x["words"]) for x in c["links"]]
+        if all(covered[a:a + n].all() for a, _, n in links):
             continue
-        low = max(0, at[0] - GROWTH)
-        target = codes[low:at[-1] + SEED_WORDS + GROWTH]
+        low = max(0, links[0][0] - GROWTH)
+        target = codes[low:links[-1][0] + links[-1][2] + GROWTH].tolist()
         for start, end, source_start, share in align(
-                target, np.frombuffer(c["source_codes"], np.uint16), [a - low for a in at],
-                [x["source_at"] - c["source_from"] for x in c["links"]], min_words, similarity):
+                target, np.frombuffer(c["source_codes"], np.uint16).tolist(),
+                [(a - low, b - c["source_from"], n) for a, b, n in links], min_words, similarity):
             if not covered[low + start:low + end].all():
                 covered[low + start:low + end] = True
                 yield low + start, low + end, c["source"], source_start + c["source_from"], share
@@ -175,7 +234,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     One row per passage: the id, ``start`` and ``end`` (words, from 0, end exclusive),
     ``source_id`` and ``source_start`` (the earlier document) and ``similarity``, the share of
-    words that agree (at least the given one). Words are separated by white space, case does not
+    aligned words that agree (at least the given one). Words are separated by white space, case does not
     count. Rows with a null id or text have no passages; repeated rows with one id are one
     document.
     """
@@ -205,7 +264,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .where("first.doc < last").select("seed", "half", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")))
     links = seeded.join(owners, ["seed", "half"]).where("doc > source").select("doc", "source", "at", "source_at")
 
-    @F.pandas_udf("array<struct<source: long, links: array<struct<at: int, source_at: int>>>>")
+    @F.pandas_udf("array<struct<source: long, links: array<struct<at: int, source_at: int, words: int>>>>")
     def chains(documents: pd.Series) -> pd.Series:
         return pd.Series([document_chains(d) for d in documents])
 
@@ -215,9 +274,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def cut(codes: str, place: str, side: str) -> list[Column]:
         """The words from the first link to the last, with room to grow."""
-        first, last = F.col("links")[0][place], F.element_at("links", -1)[place]
+        first, last = F.col("links")[0][place], F.element_at("links", -1)[place] + F.element_at("links", -1)["words"]
         start = F.greatest(first - GROWTH, F.lit(0))
-        return [F.substring(F.col(codes), 2 * start + 1, 2 * (last - start + SEED_WORDS + GROWTH)).alias(f"{side}_codes"),
+        return [F.substring(F.col(codes), 2 * start + 1, 2 * (last - start + GROWTH)).alias(f"{side}_codes"),
                 start.alias(f"{side}_from")]
 
     with_source = (chained.join(coded.select(F.col("doc").alias("source"), "codes"), "source")

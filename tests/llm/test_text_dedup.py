@@ -136,6 +136,27 @@ def test_copy_of_a_text_built_on_a_common_template(spark):
     assert copied[2::3].mean(axis=1).min() > 0.9
 
 
+def test_passages_with_many_edits(spark):
+    """Made-up passages with a changed, added or missing word every few words."""
+    rng, texts, spans = random.Random(9), [], []
+    for length in (60, 300):
+        for every in (6, 8, 11, 15):
+            for _ in range(5):
+                passage = words(rng.random(), length)
+                edited = list(passage)
+                for i in range(length - every // 2, 0, -every):
+                    edited[i:i + 1] = rng.choice([["changed"], [edited[i], "added"], []])
+                texts += [" ".join(words(rng.random(), 30) + p + words(rng.random(), 30)) for p in (passage, edited)]
+                spans.append((30, 30 + len(edited)))
+    found = {}
+    for r in rows(passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))):
+        assert r.source_id == r.doc_id - 1 and r.similarity >= 0.8
+        found[r.doc_id] = r.start, r.end
+    for i, (start, end) in enumerate(spans):
+        got = found[2 * i + 1]
+        assert abs(got[0] - start) <= 8 and abs(got[1] - end) <= 8
+
+
 def test_drop_passages_leaves_other_texts_alone(docs):
     before = {r.doc_id: r.text for r in rows(docs)}
     left = passages.drop_repeated_passages(docs)

@@ -2,7 +2,8 @@
 
 Every run of ``k`` words is hashed; from each window of ``window`` neighbouring hashes the
 smallest is kept, the rightmost of equal ones, with its position. Two texts that share
-``k + window - 1`` words in a row share a fingerprint, whatever stands around them.
+``k + window - 1`` words in a row share a fingerprint, whatever stands around them. In scripts
+that put no spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from lakeforge.llm.licenses import let
 
 #: Words are runs of letters and digits of any script.
 SEPARATORS = r"[^\p{L}\p{N}]+"
+#: Characters of scripts written without spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}])"
 LOW = 0xFFFFFFFF
 
 
@@ -47,14 +50,15 @@ def _window_minima(grams: Column, window: int) -> Column:
     return let(grams, lambda g: widen(g, 1))
 
 
-def fingerprint(text: Column | str, k: int = 5, window: int = 16) -> Column:
+def fingerprint(text: Column | str, k: int = 3, window: int = 4) -> Column:
     """Fingerprints of a whole text: array<struct<hash: bigint, at: bigint>>, by position.
 
     ``at`` is the first word of the run, from 0. Null, empty and wordless texts give an empty
     array. Equal texts give equal fingerprints.
     """
     text = F.col(text) if isinstance(text, str) else text
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $1 ")
+    words = F.array_remove(F.split(F.lower(spaced), SEPARATORS), "")
     chosen = let(F.transform(words, lambda w: F.xxhash64(w)),
                  lambda hashes: F.array_distinct(_window_minima(_packed_grams(hashes, k), window)))
     return F.transform(chosen, lambda x: F.struct(

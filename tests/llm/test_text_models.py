@@ -70,7 +70,7 @@ def test_fingerprints_by_hand(spark):
     hashes = F.transform(F.split("text", " "), lambda w: F.xxhash64(w))
     grams = F.transform(F.sequence(F.lit(0), F.greatest(F.size(hashes) - 5, F.lit(0))),
                         lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(5)]))
-    one = docs.limit(1).select(fingerprints.fingerprint("text").alias("f"), grams.alias("g")).first()
+    one = docs.limit(1).select(fingerprints.fingerprint("text", 5, 16).alias("f"), grams.alias("g")).first()
     g = [v & 0x7FFFFFFF for v in one.g]
     want = []
     for i in range(len(g) - 15):
@@ -82,6 +82,16 @@ def test_fingerprints_by_hand(spark):
     assert sizes[1:] == [0, 1]
 
 
+def test_short_and_unspaced_texts_keep_their_likeness(spark):
+    """Made-up texts of which the last third is replaced."""
+    pairs = [("the quick brown fox jumps over the lazy ", "dog by noon", "cat at dawn"),
+             ("今天上午市议会讨论了新的公交线路和票价", "结果明天公布。", "会议没有结论。"),
+             ("วันนี้อากาศดีมากเราไปเดินเล่น", "ที่สวน", "ริมทะเล")]
+    docs = spark.createDataFrame([(start + a, start + b) for start, a, b in pairs], "a string, b string")
+    got = docs.select(fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("b")).alias("x"))
+    assert all(0.2 < r.x < 1 for r in got.collect())
+
+
 def test_models_on_held_out_documents(spark, root):
     docs, labels = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("documents", "labels"))
     found = jobs.identify_languages(spark, root).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -54,8 +55,14 @@ def text_vectors(texts: Iterable[str | None], table: bytes, n: int, width: int)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def joined_vectors(texts: Iterable[str | None], features: Sequence[tuple[bytes, int, int]]) -> np.ndarray:
+    """The vectors of several kinds of n-grams (table, n, width) side by side, each of equal weight."""
+    texts = list(texts)
+    return np.hstack([text_vectors(texts, *f) for f in features]) / np.float32(len(features) ** 0.5)
+
+
 def sample_vectors(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str, label_col: str,
-                   table: bytes, n: int, width: int) -> tuple[np.ndarray, list]:
+                   *features: tuple[bytes, int, int]) -> tuple[np.ndarray, list]:
     """Vectors and labels of the documents named in ``sample`` (id, label), on the driver.
 
     ``sample`` must be bounded by its caller; it is broadcast, so ``docs`` is not shuffled.
@@ -65,12 +72,15 @@ def sample_vectors(docs: DataFrame, sample: DataFrame, id_col: str, text_col: st
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = text_vectors(batch["text"], table, n, width)
-            yield pd.DataFrame({"id": batch["id"], "label": batch["label"].astype(str), "vector": [r.tobytes() for r in rows]})
+            rows = joined_vectors(batch["text"], features)
+            yield pd.DataFrame({"id": batch["id"], "label": batch["label"].astype(str), "vector": [zlib.compress(r.tobytes(), 1) for r in rows]})
 
     kind = docs.schema[id_col].dataType.simpleString()
     # Sorted, so that the model does not depend on the order in which tasks end.
     rows = picked.mapInPandas(vectors, f"id {kind}, label string, vector binary").toPandas()
     rows = rows.sort_values(["id", "label"], kind="stable")
-    matrix = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, width)
+    # Mostly zeros: unpacked one by one, so that the driver holds the full vectors only once.
+    matrix = np.zeros((len(rows), sum(width for _, _, width in features)), np.float32)
+    for i, packed in enumerate(rows["vector"]):
+        matrix[i] = np.frombuffer(zlib.decompress(packed), np.float32)
     return matrix, rows["label"].tolist()

@@ -108,7 +108,7 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     part = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) / (1 << 40)
     sample = (known.join(counts, lang_col).where(part * F.col("count") < rows_per_language)
               .orderBy(F.xxhash64(id_col), id_col).limit(sample_rows))
-    x, found = sample_vectors(docs, sample, id_col, text_col, lang_col, *FEATURES)
+    x, found = sample_vectors(docs, sample, id_col, text_col, lang_col, FEATURES)
     lang = np.array(found, object)
     names = sorted(set(found))
     family = np.array([FAMILY_OF.get(x, x) for x in found], object)

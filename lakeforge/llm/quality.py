@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.batches import text_groups
-from lakeforge.llm.features import SHAPES, sample_vectors, text_vectors
+from lakeforge.llm.features import LETTERS, SHAPES, joined_vectors, sample_vectors
 
-#: Quality shows in punctuation, case and word lengths, so the n-grams are over those.
-FEATURES = (SHAPES, 4, 1024)
+#: Quality shows in what a text says, in any script, and in its punctuation, case and word lengths.
+FEATURES = ((LETTERS, 4, 2048), (SHAPES, 4, 1024))
 
 
 @dataclass
@@ -36,7 +36,7 @@ class NeighbourVoter:
         """Share of the nearest neighbours' votes for label 1."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        x = text_vectors(texts, *FEATURES) @ self.projection
+        x = joined_vectors(texts, FEATURES) @ self.projection
         x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
         near = np.clip(x @ self.vectors.T, 0, None)
         k = min(self.neighbours, len(self.labels))
@@ -59,9 +59,10 @@ def fit_voter(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
               .orderBy(F.xxhash64(id_col), id_col, label_col).limit(sample_rows))
     matrix, found = sample_vectors(docs, sample, id_col, text_col, label_col, *FEATURES)
     if not len(matrix):
-        return NeighbourVoter(np.zeros((FEATURES[2], 1), np.float32), matrix, np.zeros(0))
-    _, _, axes = np.linalg.svd(matrix, full_matrices=False)
-    projection = np.ascontiguousarray(axes[:dimensions].T)
+        return NeighbourVoter(np.zeros((matrix.shape[1], 1), np.float32), matrix, np.zeros(0))
+    # The right singular vectors of the largest singular values, from the smaller square matrix.
+    _, axes = np.linalg.eigh(matrix.T @ matrix)
+    projection = np.ascontiguousarray(axes[:, ::-1][:, :dimensions])
     vectors = matrix @ projection
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return NeighbourVoter(projection, vectors, np.array(found, float))

@@ -1,6 +1,7 @@
 """Tokens, packing, licenses, fingerprints and the trained models."""
 
 import os
+import random
 import zlib
 
 import pytest
@@ -100,6 +101,18 @@ def test_models_on_held_out_documents(spark, root):
     assert scored.where("predicted = quality").count() >= 0.95 * scored.count()
 
 
+def test_quality_tells_unspaced_texts_apart(spark):
+    """Made-up Chinese texts and advertisements with the same punctuation and lengths."""
+    plain = ["市议会讨论公交", "学校今天开学了", "河水上涨两厘米", "研究人员测量温", "图书馆延长开放", "农民开始收小麦"]
+    adverts = ["限时优惠快抢购", "点击链接领红包", "全场最低价包邮", "加微信免费赠送", "立即下单打五折", "名额有限先到得"]
+    rng = random.Random(4)
+    made = [(i, "，".join(rng.choices((adverts, plain)[i % 2], k=8)) + "。", i % 2) for i in range(80)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    voter = quality.fit_voter(docs.where("doc_id < 60"), docs.where("doc_id < 60"))
+    for r in quality.score_quality(docs.where("doc_id >= 60"), voter).collect():
+        assert abs(r.score - r.quality) < 0.1
+
+
 def test_models_without_examples(spark, texts):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     model = language.fit_language(none)

@@ -1,11 +1,15 @@
-"""Jobs that apply the text operators to the documents table and report digests per document."""
+"""Jobs that apply the operators to the documents and embeddings tables and report digests per row."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import bpe, exact, language, licenses, packing, passages, quality, simhash, suffixes
+from lakeforge.llm import (bpe, exact, fill_middle, language, licenses, packing, passages, quality, simhash, suffixes,
+                           toxicity, vector_codes)
+from lakeforge.llm.batches import stored
 from lakeforge.session import table_path
 
 
@@ -77,3 +81,35 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                       F.sha2(bpe.decode_column("ids"), 256).alias("decoded_sha256"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every usable embedding, the error of all with its label, and a digest of the codebooks."""
+    vectors = vector_codes.usable_vectors(spark.read.parquet(table_path(root, "embeddings")))
+    books = vector_codes.fit_codebooks(vectors)
+    coded = stored(vector_codes.encode_vectors(vectors, books).select("vec_id", "label", "code", "error"), "vector-codes")
+    # A hot label is one row per task before the shuffle. Spark broadcasts the stored totals only
+    # if their files are small.
+    totals = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def move_middles(spark: SparkSession, root: str) -> DataFrame:
+    """How every document becomes a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_middle.fill_in_middle(_documents(spark, root).select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore_text("output", "form").cast("binary"), 256).alias("restored_sha256"))
+
+
+def score_toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled ones that are not held out (a quarter is)."""
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _documents(spark, root)
+    known = docs.where(~apart)
+    labels = spark.read.parquet(table_path(root, "labels")).where(~apart)
+    model = toxicity.fit_toxicity(known, labels, language.fit_language(known))
+    return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")))

@@ -5,24 +5,33 @@ neighbouring hashes the smallest is a seed, so every few unchanged words have a
 Each seed links a document to the first one that holds it: links grow with the text, not with
 the square of how often it is repeated. Links in the same order in both documents are chained,
 and the words between and around the links of each chain are aligned in a narrow band.
+
+Seeds are shuffled once, as packed arrays for ranges of their hashes. A seed that very many
+documents of one batch hold is linked to the first of them there and then, so that no range
+fills up with it.
 """
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.batches import fresh_name, stored, text_groups
+from lakeforge.llm.tokens import WORD, split_words
 
 SEED_WORDS = 5
 WINDOW = 4
+#: Words whose seeds are sorted together, and words per range of seed hashes.
+BATCH_WORDS, RANGE_WORDS = 1_500_000, 1_000_000
+#: Documents of one batch that send the same seed on; the others are linked to the first of them.
+HOLDERS = 100
 #: Cost of each word between two links of a chain, on both sides together.
 GAP_COST = 0.1
 #: Words by which a passage can grow beyond its outer links, whose seeds may all have been held
@@ -42,8 +51,8 @@ class WordCodes:
         self.known: dict[str, int] = {}
 
     def __call__(self, text: str) -> np.ndarray:
-        words = text.lower().split()
-        if len(self.known) > 1_000_000:
+        words = split_words(text.lower())
+        if len(self.known) > 250_000:
             self.known = {}
         for w in set(words).difference(self.known):
             self.known[w] = xxhash.xxh64_intdigest(w) & 0xFFFF
@@ -54,7 +63,7 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of each seed of a document."""
     n = len(codes) - SEED_WORDS + 1
     if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     hashes = np.zeros(n, np.uint64)
     for i in range(SEED_WORDS):
         hashes = (hashes ^ codes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
@@ -62,7 +71,59 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     window = min(WINDOW, n)
     first = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
     at = np.unique(first + np.arange(len(first)))
-    return hashes[at].view(np.int64), at
+    return hashes[at], at
+
+
+def _to_planes(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(packed: pd.Series, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for p in packed])
+
+
+def batch_seeds(docs: np.ndarray, codes: list[np.ndarray], ranges: int) -> Iterator[dict]:
+    """Packed seeds of a batch of documents, one row per range, and the links within the batch.
+
+    Links are rows of ranges of their own, numbered from ``ranges`` on.
+    """
+    found = [seeds(c) for c in codes]
+    hashes, at = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+    doc = np.repeat(docs, [len(f[0]) for f in found])
+    place = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    seed = place << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+    order = np.lexsort((at, doc, seed))
+    seed, doc, at = seed[order], doc[order], at[order].astype(np.int32)
+    new = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])[:len(seed)])
+    first = np.repeat(new, np.diff(np.append(new, len(seed))))
+    sent = (np.arange(len(seed)) - first < HOLDERS) | (doc == doc[first])
+    rest = np.flatnonzero(~sent)
+    seed, own, own_at = seed[sent], doc[sent], at[sent]
+    borders = np.flatnonzero(np.append(True, np.diff(seed >> np.uint64(32)) != 0)[:len(seed)])
+    for lo, hi in zip(borders, np.append(borders[1:], len(seed))):
+        yield {"range": int(seed[lo] >> np.uint64(32)), "docs": _to_planes(own[lo:hi]), "at": _to_planes(own_at[lo:hi]),
+               "seeds": _to_planes(seed[lo:hi].astype(np.uint32))}
+    for lo in range(0, len(rest), RANGE_WORDS):
+        part = rest[lo:lo + RANGE_WORDS]
+        yield {"range": ranges + int(doc[part[0]] % ranges), "docs": _to_planes(doc[part]), "at": _to_planes(at[part]),
+               "sources": _to_planes(doc[first[part]]), "source_at": _to_planes(at[first[part]])}
+
+
+def range_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links to the first document that holds each seed of a range, or the links that came with the rows."""
+    doc, at = _from_planes(rows["docs"], np.int64), _from_planes(rows["at"], np.int32)
+    if rows["sources"].notna().all():
+        return pd.DataFrame({"doc": doc, "source": _from_planes(rows["sources"], np.int64), "at": at,
+                             "source_at": _from_planes(rows["source_at"], np.int32)})
+    seed = _from_planes(rows["seeds"], np.uint32)
+    order = np.lexsort((at, doc, seed))
+    seed, doc, at = seed[order], doc[order], at[order]
+    new = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
+    first = np.repeat(new, np.diff(np.append(new, len(seed))))
+    later = np.flatnonzero(doc > doc[first])
+    return pd.DataFrame({"doc": doc[later], "source": doc[first[later]], "at": at[later], "source_at": at[first[later]]})
 
 
 def chain(at: np.ndarray, source_at: np.ndarray, words: np.ndarray | None = None) -> list[list[int]]:
@@ -103,9 +164,8 @@ def chain(at: np.ndarray, source_at: np.ndarray, words: np.ndarray | None = None
     return chains
 
 
-def document_chains(links: list[dict]) -> list[dict]:
+def document_chains(source: np.ndarray, at: np.ndarray, source_at: np.ndarray) -> list[dict]:
     """All chains of one document. Seeds that overlap or touch alike in both texts are one link."""
-    source, at, source_at = np.array([(x["source"], x["at"], x["source_at"]) for x in links], np.int64).T
     order = np.lexsort((at, at - source_at, source))
     source, at, source_at = source[order], at[order], source_at[order]
     same = (np.diff(source) == 0) & (np.diff(at - source_at) == 0) & (np.diff(at) <= SEED_WORDS)
@@ -119,10 +179,21 @@ def document_chains(links: list[dict]) -> list[dict]:
             for lo, hi in zip(borders, borders[1:]) for c in chain(at[lo:hi], source_at[lo:hi], words[lo:hi])]
 
 
-#: Ways past an edit (words to skip on both sides), shortest first, and how many words must
-#: agree behind it: more where the texts shift against each other.
-STEPS = [(i, j, 1 if i == j else 2) for n in range(1, BAND + 1)
-         for i, j in [(n, n), *((n, k) for k in range(n)), *((k, n) for k in range(n))]]
+#: Ways past an edit (words to skip on both sides) by preference: short ones first.
+PREFERENCE = {step: rank for rank, step in enumerate(
+    (i, j) for n in range(1, BAND + 1) for i, j in [(n, n), *((n, k) for k in range(n)), *((k, n) for k in range(n))])}
+
+
+def _past_edit(a: list[int], b: list[int]) -> tuple[int, int] | None:
+    """Words to skip on both sides until the texts agree again: in two words if they shift against each other."""
+    places: dict[int, list[int]] = {}
+    for j, word in enumerate(b[:BAND + 1]):
+        places.setdefault(word, []).append(j)
+    ways = [(PREFERENCE[i, j], i, j) for i, word in enumerate(a[:BAND + 1]) for j in places.get(word, ())]
+    for _, i, j in sorted(ways):
+        if i == j or (i + 1 < len(a) and j + 1 < len(b) and a[i + 1] == b[j + 1]):
+            return i, j
+    return None
 
 
 def follow(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
@@ -140,12 +211,10 @@ def follow(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
             runs.append((start, j - i + start, i - start))
             score += i - start
             best = max(best, score)
-        for di, dj, n in STEPS:
-            if a[i + di:i + di + n] == b[j + dj:j + dj + n] and i + di + n <= n_a and j + dj + n <= n_b:
-                break
-        else:
+        step = _past_edit(a[i:i + BAND + 2], b[j:j + BAND + 2])
+        if step is None:
             return runs
-        i, j, score = i + di, j + dj, score - DIFFER_COST * max(di, dj)
+        i, j, score = i + step[0], j + step[1], score - DIFFER_COST * max(step)
         if score < best - DROP:
             return runs
 
@@ -182,7 +251,10 @@ def align(target: list[int], source: list[int], links: list[tuple[int, int, int]
     The longest stretch that is similar enough is taken, without ends that mostly differ, and
     what is left on both sides is looked at again.
     """
-    at, source_at, words = np.array(matching_runs(target, source, links)).T
+    runs = matching_runs(target, source, links)
+    if runs[-1][0] + runs[-1][2] - runs[0][0] < min_words:
+        return
+    at, source_at, words = np.array(runs).T
     ends = at + words
     differ = np.r_[0, np.maximum(at[1:] - ends[:-1], source_at[1:] - (source_at + words)[:-1])]
     same, wrong = np.cumsum(words), np.cumsum(differ)
@@ -234,8 +306,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     One row per passage: the id, ``start`` and ``end`` (words, from 0, end exclusive),
     ``source_id`` and ``source_start`` (the earlier document) and ``similarity``, the share of
-    aligned words that agree (at least the given one). Words are separated by white space, case does not
-    count. Rows with a null id or text have no passages; repeated rows with one id are one
+    aligned words that agree (at least the given one). Words are separated by white space, in scripts
+    without it each character is a word; case does not count. Rows with a null id or text have no passages; repeated rows with one id are one
     document.
     """
     texts = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("doc"), docs[text_col].alias("text"))
@@ -246,31 +318,29 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             yield pd.Series([codes(t).tobytes() for _, run in text_groups(batch) for t in run], dtype=object)
 
-    coded = stored(texts.select("doc", encode("text").alias("codes")), "word-codes")
+    coded = stored(texts.select("doc", encode("text").alias("codes")).withColumn("words", F.octet_length("codes") / 2), "word-codes")
+    words = coded.agg(F.sum("words")).first()[0] or 0
+    ranges = int(words // RANGE_WORDS) + 1
 
     def find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["range", "docs", "at", "seeds", "sources", "source_at"]
         for batch in batches:
-            for lo in range(0, len(batch), 500):
-                part = batch.iloc[lo:lo + 500]
-                found = [seeds(np.frombuffer(c, np.uint16)) for c in part["codes"]]
-                yield pd.DataFrame({"seed": np.concatenate([f[0] for f in found]),
-                                    "doc": np.repeat(part["doc"].to_numpy(), [len(f[0]) for f in found]),
-                                    "at": np.concatenate([f[1] for f in found])})
-
-    seeded = coded.mapInPandas(find_seeds, "seed long, doc long, at int").withColumn("half", F.shiftright("seed", 32).cast("int"))
-    # The second key lets Spark deal both sides of the join anew and split a hot seed.
-    owners = (seeded.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"),
-                                         F.max("half").alias("half"))
-              .where("first.doc < last").select("seed", "half", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")))
-    links = seeded.join(owners, ["seed", "half"]).where("doc > source").select("doc", "source", "at", "source_at")
+            part = np.cumsum(batch["words"].to_numpy()) // BATCH_WORDS
+            for _, rows in batch.groupby(part, sort=False):
+                found = batch_seeds(rows["doc"].to_numpy(), [np.frombuffer(c, np.uint16) for c in rows["codes"]], ranges)
+                yield pd.DataFrame(found, columns=columns)
+
+    packed = coded.mapInPandas(find_seeds, "range long, docs binary, at binary, seeds binary, sources binary, source_at binary")
+    links = packed.groupBy("range").applyInPandas(range_links, "doc long, source long, at int, source_at int")
 
     @F.pandas_udf("array<struct<source: long, links: array<struct<at: int, source_at: int, words: int>>>>")
-    def chains(documents: pd.Series) -> pd.Series:
-        return pd.Series([document_chains(d) for d in documents])
+    def chains(source: pd.Series, at: pd.Series, source_at: pd.Series) -> pd.Series:
+        return pd.Series([document_chains(*(np.asarray(x, np.int64) for x in d)) for d in zip(source, at, source_at)])
 
-    # A group holds each seed of one document once.
-    chained = stored(links.groupBy("doc").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("found"))
-                     .select("doc", F.explode(chains("found")).alias("chain")).select("doc", "chain.*"), "chains")
+    # A group holds each seed of one document once. All three lists have the order of the rows.
+    lists = [F.collect_list(c).alias(c) for c in ("source", "at", "source_at")]
+    chained = stored(links.groupBy("doc").agg(*lists).select("doc", F.explode(chains("source", "at", "source_at")).alias("chain"))
+                     .select("doc", "chain.*"), "chains")
 
     def cut(codes: str, place: str, side: str) -> list[Column]:
         """The words from the first link to the last, with room to grow."""
@@ -282,21 +352,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     with_source = (chained.join(coded.select(F.col("doc").alias("source"), "codes"), "source")
                    .select("doc", F.struct("source", "links", *cut("codes", "source_at", "source")).alias("chain")))
     # The chains of a document together hold each of its seeds once.
-    both = with_source.groupBy("doc").agg(F.collect_list("chain").alias("chains")).join(coded, "doc")
+    both = with_source.groupBy("doc").agg(F.collect_list("chain").alias("chains")).join(coded.select("doc", "codes"), "doc")
 
-    def align_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, *p) for doc, chains, codes in zip(batch["doc"], batch["chains"], batch["codes"])
-                    for p in align_document(np.frombuffer(codes, np.uint16), chains, min_words, similarity)]
-            yield pd.DataFrame(rows, columns=["doc", "start", "end", "source_id", "source_start", "similarity"])
+            for lo in range(0, len(batch), 200):  # few at once: Python objects take much more room than Arrow's
+                rows = [(d["doc"], *p) for d in batch.slice(lo, 200).to_pylist()
+                        for p in align_document(np.frombuffer(d["codes"], np.uint16), d["chains"], min_words, similarity)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
 
-    found = both.mapInPandas(align_all, "doc long, start long, end long, source_id long, source_start long, similarity double")
+    names, kinds = ["doc", "start", "end", "source_id", "source_start", "similarity"], [pa.int64()] * 5 + [pa.float64()]
+    found = both.mapInArrow(align_all, "doc long, start long, end long, source_id long, source_start long, similarity double")
     return found.withColumnRenamed("doc", id_col)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` without the words of the given spans and the white space after them."""
-    words = [m.start() for m in re.finditer(r"\S+", text)] + [len(text)]
+    words = [m.start() for m in WORD.finditer(text)] + [len(text)]
     keep, at = [], 0
     for start, end in sorted(spans):
         start, end = max(start, at), min(end, len(words) - 1)

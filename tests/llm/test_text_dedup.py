@@ -157,6 +157,27 @@ def test_passages_with_many_edits(spark):
         assert abs(got[0] - start) <= 8 and abs(got[1] - end) <= 8
 
 
+def test_passages_without_spaces(spark):
+    """A made-up text in a script without spaces, copied whole and in part."""
+    rng = random.Random(8)
+    first, other = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400)) for _ in range(2))
+    docs = spark.createDataFrame([(1, first), (2, first), (3, other[:200] + first[100:180] + other[200:])], "doc_id long, text string")
+    got = {r.doc_id: (r.start, r.end, r.source_id) for r in rows(passages.repeated_passages(docs))}
+    assert got == {2: (0, 400, 1), 3: (200, 280, 1)}
+    assert {r.text for r in rows(passages.drop_repeated_passages(docs))} == {first, "", other}
+
+
+def test_passage_that_very_many_documents_hold(spark, monkeypatch):
+    """Most holders of a common passage are linked within their batch; none of them is lost."""
+    monkeypatch.setattr(passages, "HOLDERS", 2)
+    common = " ".join(words("common", 60))
+    docs = spark.createDataFrame([(i, " ".join(f"own{i}x{j}" for j in range(20)) + " " + common) for i in range(200)], "doc_id long, text string")
+    got = rows(passages.repeated_passages(docs.coalesce(2)))
+    assert {r.doc_id for r in got} == set(range(1, 200))
+    # Two words in 65,536 pairs have the same code, so a passage may begin a word early.
+    assert all(r.start in (19, 20) and r.end == 80 and r.source_id < r.doc_id for r in got)
+
+
 def test_drop_passages_leaves_other_texts_alone(docs):
     before = {r.doc_id: r.text for r in rows(docs)}
     left = passages.drop_repeated_passages(docs)

@@ -27,8 +27,9 @@ def epoch_or_iso_date(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """ISO date-time text to a timestamp; text that does not parse gives null."""
-    return col_of(c).try_cast("timestamp")
+    """ISO date-time text to a timestamp; text that does not parse, or has no date, gives null."""
+    text = col_of(c)
+    return F.when(text.rlike(r"^\s*[0-9]{4}-"), text.try_cast("timestamp"))
 
 
 def season(c: Column | str) -> Column:

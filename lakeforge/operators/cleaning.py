@@ -33,7 +33,7 @@ def _parse(c: str, kind: str) -> Column:
         return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
                       text.try_cast("double"))
     if kind == "date":
-        return F.when(F.trim(col).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.trim(col).try_cast("date"))
+        return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}\z"), col.try_cast("date"))
     if kind == "timestamp":
         return F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss"))
     return col.try_cast(kind)
@@ -75,13 +75,14 @@ def missing_id(c: Column) -> Column:
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column],
-                 newest_text: str | None = None) -> DataFrame:
+                 newest_text: str | None = None, also: Mapping[str, Column] | None = None) -> DataFrame:
     """Keep one row per key: the smallest by ``prefer`` (ascending), then the largest
     ``newest_text`` value, then the smallest row over all columns with nulls last.
 
     Implemented as one ``min`` over a struct per key rather than a window: the partial
     aggregate keeps one row per key inside every task before the shuffle, so a key that
-    holds a third of the input never lands whole in a single task.
+    holds a third of the input never lands whole in a single task. ``also`` names aggregates
+    over all rows of the key, which become columns.
     """
     rest = [c for c in df.columns]
     ordering: list[Column] = [p for p in prefer]
@@ -93,8 +94,9 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column],
     for c in rest:
         fields.append(F.col(c).isNull().alias(f"_lf_n_{c}"))
         fields.append(F.col(c).alias(c))
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_lf_best"))
-    return best.select([F.col(f"_lf_best.{c}").alias(c) for c in rest])
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_lf_best"),
+                                 *[c.alias(name) for name, c in (also or {}).items()])
+    return best.select([F.col(f"_lf_best.{c}").alias(c) for c in rest] + list(also or {}))
 
 
 def impute_median(df: DataFrame, columns: Sequence[str],

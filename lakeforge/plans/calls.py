@@ -23,11 +23,15 @@ CALL_COLUMNS = ["partition", "offset", "call_id", "incident_type", "timestamp",
 
 def parse_calls(messages: DataFrame, keep_broker_time: bool = False) -> DataFrame:
     """One row per message: JSON fields as columns, location flattened, UTC date and hour
-    of the event time, and the processing time. A value that is not JSON keeps its row
-    with null fields. Works unchanged on a streaming frame. With ``keep_broker_time`` the
+    of the event time, and the processing time. A value that is not valid JSON (cut off, single
+    quotes, text behind the object) keeps its row with null fields. Works unchanged on a streaming frame. With ``keep_broker_time`` the
     message's broker timestamp is kept as ``broker_time`` and the parsed event time as
     ``event_time``."""
-    msg = F.from_json(F.col("value").cast("string"), CALL_SCHEMA)
+    # The parser stops at the end of an object and keeps what it read of a broken one. As the
+    # only element of an array, a value must be whole.
+    inside = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), f"array<struct<{CALL_SCHEMA}>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    msg = F.when(F.size(inside) == 1, F.get(inside, F.lit(0)))
     extra = [F.col("timestamp").alias("broker_time")] if keep_broker_time else []
     parsed = messages.select("partition", "offset", *extra, msg.alias("m"))
     event = parse_timestamp(F.col("m.timestamp"))
@@ -142,6 +146,43 @@ def response_time_quantiles_approx(calls: DataFrame, accuracy: int = 10000) -> D
                     F.col("_lf_q")[1].cast("int").alias("p90")))
 
 
+MINUTE, HOUR = 60_000_000, 3_600_000_000  # microseconds
+
+
+def calls_waiting(messages: DataFrame) -> DataFrame:
+    """Per precinct and clock hour: minutes that calls wait for a response, and how many wait at once at most.
+
+    A call waits from its event time for ``response_time`` minutes, the end excluded. Messages with the
+    same value are one call; calls without precinct, time or a response time of at least 1 are left out.
+
+    Each call is cut at the hours it reaches into, so every hour stands for itself. Starts count up and
+    ends count down; the running count is taken minute by minute first and then over the at most 60
+    minutes of an hour, so no task has to sort all calls of a busy precinct.
+    """
+    calls = parse_calls(messages.dropDuplicates(["value"]))
+    start = F.unix_micros(parse_timestamp("timestamp"))
+    waits = (calls.where(F.col("precinct").isNotNull() & (F.col("response_time") >= 1))
+             .select("precinct", start.alias("start"), (start + F.col("response_time").cast("long") * MINUTE).alias("end"))
+             .where(F.col("start").isNotNull()))
+    pieces = (waits.withColumn("hour", F.explode(F.sequence(F.floor(F.col("start") / HOUR), F.floor((F.col("end") - 1) / HOUR))))
+              .select("precinct", "hour", F.greatest("start", F.col("hour") * HOUR).alias("start"),
+                      F.least("end", (F.col("hour") + 1) * HOUR).alias("end")))
+    moments = (pieces.select("precinct", "hour", F.inline(F.array(
+                   F.struct(F.col("start").alias("at"), F.lit(1).alias("step"), (F.col("end") - F.col("start")).alias("waited")),
+                   F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"), F.lit(0).cast("long").alias("waited")))))
+               .where(F.col("at") < (F.col("hour") + 1) * HOUR)
+               .groupBy("precinct", "hour", "at").agg(F.sum("step").alias("step"), F.sum("waited").alias("waited"))
+               .withColumn("minute", F.floor(F.col("at") / MINUTE)))
+    in_minute = Window.partitionBy("precinct", "hour", "minute").orderBy("at")
+    minutes = (moments.withColumn("load", F.sum("step").over(in_minute))
+               .groupBy("precinct", "hour", "minute")
+               .agg(F.sum("step").alias("step"), F.max("load").alias("load"), F.sum("waited").alias("waited")))
+    before = Window.partitionBy("precinct", "hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    return (minutes.withColumn("peak", F.col("load") + F.coalesce(F.sum("step").over(before), F.lit(0)))
+            .groupBy("precinct", F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"))
+            .agg((F.sum("waited") / MINUTE).alias("waiting_minutes"), F.max("peak").alias("peak_waiting")))
+
+
 # Jobs over a data root holding the call_messages table.
 
 def _calls(spark: SparkSession, root: str) -> DataFrame:
@@ -195,3 +236,8 @@ def precinct_response_trend_job(spark: SparkSession, root: str) -> DataFrame:
 
 def response_time_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return response_time_quantiles_approx(_calls(spark, root))
+
+
+def calls_waiting_job(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return calls_waiting(read_table(spark, root, "call_messages"))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.functions.records import json_text, parse_json
+
 # Common bronze columns every feed is mapped onto.
 COMMON_COLUMNS = ["source", "city", "country", "incident_id", "incident_type", "incident_date",
                   "latitude", "longitude", "ingestion_timestamp"]
@@ -74,3 +78,72 @@ def unnest_records(df: DataFrame, col: str, schema: str, path: str | None = None
                 .select("_lf_f.properties.*"))
     parsed = F.from_json(F.col(col), f"struct<`{path}`: array<struct<{schema}>>>")
     return df.select(F.explode(parsed[path]).alias("_lf_r")).select("_lf_r.*")
+
+
+# Pages as the paged services answer them
+
+#: Bronze columns that a page's records fill.
+PAGE_FIELDS = ["incident_id", "incident_type", "incident_date", "latitude", "longitude", "street_name", "outcome_status"]
+
+
+@dataclass(frozen=True)
+class PagedService:
+    """Where a service's answer holds its records, and its names for ``PAGE_FIELDS`` (None: it has none)."""
+
+    city: str
+    fields: tuple[str | None, ...]
+    records: str | None = None  # field of the answer that lists the records; None: the answer is the list
+    inside: str | None = None  # field of each list element that holds the record
+
+
+PAGED_SERVICES = {
+    "city_portal": PagedService("Chicago", ("Case_Number", "Primary_Type", "Date", "Latitude", "Longitude", None, None),
+                                "features", "properties"),
+    "complaints_311": PagedService("New_York", ("unique_key", "complaint_type", "created_date", "latitude", "longitude",
+                                                "address", "status")),
+    "dispatch_feed": PagedService("Philadelphia", ("dc_key", "text_general_code", "dispatch_date_time", "lat", "lng",
+                                                   "location_block", "dc_dist"), "rows"),
+}
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def page_records(source: str, body: str | None, services: Mapping[str, PagedService] = PAGED_SERVICES
+                 ) -> list[dict] | None:
+    """The records of one page by ``PAGE_FIELDS``, or None if the body is not an answer of its service."""
+    service, found = services.get(source), parse_json(body)
+    if service is not None and service.records is not None:
+        found = found.get(service.records) if isinstance(found, dict) else None
+    if service is None or not isinstance(found, list):
+        return None
+    if service.inside is not None:
+        found = [r.get(service.inside) if isinstance(r, dict) else None for r in found]
+    if not all(isinstance(r, dict) for r in found):
+        return None
+    return [{target: json_text(r.get(name)) if name else None for target, name in zip(PAGE_FIELDS, service.fields)} for r in found]
+
+
+def _parsed(pages: DataFrame, services: Mapping[str, PagedService]) -> DataFrame:
+    @F.pandas_udf("array<struct<" + ", ".join(f"{f}: string" for f in PAGE_FIELDS) + ">>")
+    def records(sources: pd.Series, bodies: pd.Series) -> pd.Series:
+        return pd.Series([page_records(s, b, services) for s, b in zip(sources, bodies)], dtype=object)
+
+    return pages.withColumn("_lf_records", records("source", "body"))
+
+
+def bronze_from_pages(pages: DataFrame, services: Mapping[str, PagedService] = PAGED_SERVICES) -> DataFrame:
+    """One bronze row per record of every valid page, with ``page_id`` and ``record_index`` (from 0).
+
+    Text stays as sent, a number becomes its literal text. Coordinates that are neither a number
+    nor its text are null. Pages that are repeated give their rows again.
+    """
+    city = F.create_map(*[F.lit(x) for name, s in services.items() for x in (name, s.city)])
+    rows = _parsed(pages, services).select("page_id", "source", "fetched_at", F.posexplode("_lf_records").alias("record_index", "r"))
+    number = {c: F.when(F.col(f"r.{c}").rlike(DECIMAL), F.col(f"r.{c}").try_cast("double")).alias(c) for c in ("latitude", "longitude")}
+    return rows.select("page_id", "record_index", "source", city[F.col("source")].alias("city"), F.lit("USA").alias("country"),
+                       "r.incident_id", "r.incident_type", "r.incident_date", number["latitude"], number["longitude"],
+                       F.col("fetched_at").alias("ingestion_timestamp"), "r.street_name", "r.outcome_status")
+
+
+def split_pages(pages: DataFrame, services: Mapping[str, PagedService] = PAGED_SERVICES) -> tuple[DataFrame, DataFrame]:
+    """The bronze rows of valid pages, and the pages of unknown services or with another answer (an error, a cut-off text)."""
+    return bronze_from_pages(pages, services), _parsed(pages, services).where("_lf_records is null").drop("_lf_records")

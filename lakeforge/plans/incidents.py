@@ -4,6 +4,7 @@ dashboard reports over batch incidents and live calls together."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from lakeforge.operators.partitioning import spread_small_input
 from lakeforge.operators.profiling import value_counts
 from lakeforge.operators.quality import failed_critical, quality_report
 from lakeforge.operators.ranking import leading_label, top_k
+from lakeforge.operators.tables import repoint_table
 from lakeforge.plans.calls import parse_calls, to_live_rows
+from lakeforge.plans.feeds import bronze_from_pages, split_pages
 from lakeforge.session import ensure_checkpoint_dir, scratch_path, use_utc
 from lakeforge.sources.tables import CSV_NULL, read_table
 
@@ -67,10 +70,47 @@ def silver_incidents(bronze: DataFrame) -> DataFrame:
     both_present = has_coordinates(with_id)
     one = dedup_by_key(with_id, ["incident_id"], prefer=[~both_present],
                        newest_text="ingestion_timestamp")
-    located = one.where(has_coordinates(one))
-    cleaned = (located.withColumn("incident_type_clean", normalize_text("incident_type"))
-               .withColumn("incident_date_clean", epoch_or_iso_date("incident_date")))
-    return cleaned.select(SILVER_COLUMNS)
+    return _cleaned(one.where(has_coordinates(one))).select(SILVER_COLUMNS)
+
+
+def _cleaned(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"incident_type_clean": normalize_text("incident_type"),
+                             "incident_date_clean": epoch_or_iso_date("incident_date")})
+
+
+def merge_silver(silver: DataFrame, batch: DataFrame) -> DataFrame:
+    """Silver with newly pulled bronze rows merged in, and ``change`` (new, updated or kept) per id.
+
+    Equals ``silver_incidents`` over all bronze rows ever pulled, but reads only silver and the
+    batch: a row with coordinates always wins over one without, so silver holds the best of all
+    earlier rows. Columns that the batch lacks are null. Of equal rows the stored one counts.
+    """
+    bronze_columns = [f.split()[0] for f in BRONZE_SCHEMA.split(", ")]
+    usable = batch.where(~missing_id(F.col("incident_id")) & has_coordinates(batch))
+    rows = (silver.select(*bronze_columns, F.lit(False).alias("_lf_pulled"))
+            .unionByName(usable.withColumn("_lf_pulled", F.lit(True)), allowMissingColumns=True))
+    one = dedup_by_key(rows, ["incident_id"], prefer=[], newest_text="ingestion_timestamp",
+                       also={"_lf_all_new": F.min("_lf_pulled")})
+    change = (F.when(~F.col("_lf_pulled"), "kept").when(F.col("_lf_all_new"), "new").otherwise("updated"))
+    return _cleaned(one).select(*SILVER_COLUMNS, change.alias("change"))
+
+
+def upsert_silver(spark: SparkSession, table: str, batch: DataFrame, base: str) -> DataFrame:
+    """Merge a batch into the stored silver ``table`` and return the merged rows with their ``change``.
+
+    The merged rows are written to a folder of their own under ``base``; then the table is pointed
+    to it in one step. After a stop before that step the table is as it was, and after a stop
+    behind it a rerun finds every row kept.
+    """
+    snapshot = f"{base.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    silver = spark.table(table)
+    merge_silver(silver, batch).write.parquet(snapshot)
+    repoint_table(spark, table, ddl(silver), snapshot)
+    return spark.read.parquet(snapshot)
+
+
+def ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
 def incident_type_dim(silver: DataFrame, stored: bool = False) -> DataFrame:
@@ -292,8 +332,8 @@ def gold_star(spark: SparkSession, bronze: DataFrame, root: str,
               fail_on_critical: bool = True) -> DataFrame:
     """The daily batch: write silver, both dimensions and the fact under ``root``
     (each replaced as a whole, so a rerun after a stop writes the same data), write the
-    fact's quality report beside them, fail on a critical check unless
-    ``fail_on_critical`` is off, and return the row count of each dataset."""
+    fact's quality report beside them, log failed critical checks as an error (and stop there
+    unless ``fail_on_critical`` is off), and return the row count of each dataset."""
     paths = {name: f"{root.rstrip('/')}/{name}" for name in
              ("silver", "dim_incident_type", "dim_location", "fact_incidents")}
     silver = write_silver(bronze, paths["silver"])
@@ -309,8 +349,11 @@ def gold_star(spark: SparkSession, bronze: DataFrame, root: str,
     report_path = f"{root.rstrip('/')}/quality_report"
     incident_quality_report(fact).write.mode("overwrite").parquet(report_path)
     failures = failed_critical(spark.read.parquet(report_path)).select("check").collect()
-    if failures and fail_on_critical:
-        raise ValueError(f"critical quality checks failed: {[r.check for r in failures]}")
+    if failures:
+        message = f"critical quality checks failed: {', '.join(r.check for r in failures)}"
+        log.error(message)
+        if fail_on_critical:
+            raise ValueError(message)
     counts = None
     for name, path in paths.items():
         one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -501,3 +544,28 @@ def fact_month_reload_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_all_formats_job(spark: SparkSession, root: str) -> DataFrame:
     return bronze_all_formats(read_bronze(spark, root), scratch_path(spark, "bronze"))
+
+
+def feeds_to_bronze_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched pages as bronze rows, landed in three formats, with rejected pages and counts beside them."""
+    records, rejected = split_pages(read_table(spark, root, "raw_feed_pages"))
+    base = scratch_path(spark, "bronze_pages")
+    records.write.parquet(f"{base}/records")
+    rejected.write.parquet(f"{base}/rejected_pages")
+    landed = spark.read.parquet(f"{base}/records")
+    bronze_all_formats(landed, f"{base}/bronze")
+    landed.rollup("source").count().write.parquet(f"{base}/counts")
+    for r in spark.read.parquet(f"{base}/counts").orderBy("source").collect():
+        log.info("records from %s: %d", r["source"] or "all sources", r["count"])
+    return landed
+
+
+def silver_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the fetched pages into a silver table built from the bronze feed."""
+    use_utc(spark)
+    base = scratch_path(spark, "silver_upsert")
+    table = "silver_incidents_" + base.rsplit("-", 1)[-1]
+    silver = write_silver(read_bronze(spark, root), f"{base}/first")
+    repoint_table(spark, table, ddl(silver), f"{base}/first")
+    batch = bronze_from_pages(read_table(spark, root, "raw_feed_pages")).drop("page_id", "record_index")
+    return upsert_silver(spark, table, batch, base)

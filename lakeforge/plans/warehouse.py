@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.cleaning import dedup_rows, drop_nulls
@@ -161,6 +161,47 @@ def stored_mark(spark: SparkSession, state_path: str) -> str | None:
         return None
 
 
+def sales_rollup(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                 sellers: DataFrame) -> DataFrame:
+    """Items, orders, revenue and freight per month, category and customer state, with subtotals.
+
+    ``level`` says which columns a row stands for: ``total``, ``month``, ``category`` (per month) or
+    ``state`` (per month and category); finer columns are null. Items without their order, customer,
+    product or seller are left out; a repeated product row counts once.
+    """
+    sold = join_chain(items.select("order_id", "product_id", "seller_id", "price", "freight_value"),
+                      [(orders.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id"),
+                       (customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id"),
+                       (products.groupBy("product_id").agg(F.max("product_category_name").alias("category")), "product_id"),
+                       (sellers.select("seller_id"), "seller_id")])
+    # One row per order and category first: the grouping sets copy their input once per level.
+    per_order = (sold.groupBy(F.date_format(parse_ts("order_purchase_timestamp"), "yyyy-MM").alias("month"), "category", "state", "order_id")
+                 .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")))
+    level = F.element_at(F.array(*map(F.lit, ("state", "category", "month", "total"))), F.bit_count(F.grouping_id()).cast("int") + 1)
+    return (per_order.rollup("month", "category", "state")
+            .agg(level.alias("level"), F.sum("items").alias("items"), F.countDistinct("order_id").alias("orders"),
+                 F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight"))
+            .select("level", "month", "category", "state", "items", "orders", "revenue", "freight"))
+
+
+def buyer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many buyers of each first-order month order again in later months.
+
+    A buyer is a ``customer_unique_id`` with all its customer ids. Orders without a known customer or
+    a readable purchase time are left out. ``retention`` is the share of the cohort that ordered.
+    """
+    bought = (orders.select("customer_id", F.trunc(purchase_date(orders), "month").alias("month")).where("month is not null")
+              .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
+    # At most one row per buyer and month, also for a buyer with very many orders.
+    months = bought.groupBy("customer_unique_id", "month").agg(F.count(F.lit(1)).alias("orders"))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    cohorts = (months.withColumn("cohort_month", first).groupBy("cohort_month", later.alias("months_later"))
+               .agg(F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders")))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).withColumn("retention", F.col("buyers") / F.col("cohort_size"))
+
+
 # Jobs over a data root holding the shop_* tables.
 
 def _src(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -226,3 +267,14 @@ def incremental_order_pull_job(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "customer_id", "order_status", "order_purchase_timestamp")
     return incremental_pull(orders, "order_purchase_timestamp", f"{base}/mark",
                             f"{base}/orders", "2018-06-30 23:59:59")
+
+
+def sales_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    names = ("shop_order_items", "shop_orders", "shop_customers", "shop_products", "shop_sellers")
+    return sales_rollup(*[read_table(spark, root, name) for name in names])
+
+
+def buyer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return buyer_cohorts(read_table(spark, root, "shop_orders"), read_table(spark, root, "shop_customers"))

@@ -87,3 +87,37 @@ INCREMENTAL_ORDER_PULL_SQL = """
 SELECT order_id, customer_id, order_status, order_purchase_timestamp FROM shop_orders
 WHERE TRY_STRPTIME(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')
       > TIMESTAMP '2018-06-30 23:59:59'"""
+
+
+SALES_ROLLUP_SQL = """
+WITH sold AS (
+  SELECT i.order_id, i.price, i.freight_value, p.category, c.customer_state AS state,
+         strftime(try_strptime(o.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month
+  FROM shop_order_items i JOIN shop_orders o USING (order_id) JOIN shop_customers c USING (customer_id)
+  JOIN (SELECT DISTINCT product_id, product_category_name AS category FROM shop_products) p USING (product_id)
+  JOIN shop_sellers s USING (seller_id)
+)
+SELECT 'total' AS level, NULL AS month, NULL AS category, NULL AS state, count(*) AS items,
+       count(DISTINCT order_id) AS orders, sum(price) AS revenue, sum(freight_value) AS freight FROM sold
+UNION ALL
+SELECT 'month', month, NULL, NULL, count(*), count(DISTINCT order_id), sum(price), sum(freight_value) FROM sold GROUP BY month
+UNION ALL
+SELECT 'category', month, category, NULL, count(*), count(DISTINCT order_id), sum(price), sum(freight_value)
+FROM sold GROUP BY month, category
+UNION ALL
+SELECT 'state', month, category, state, count(*), count(DISTINCT order_id), sum(price), sum(freight_value)
+FROM sold GROUP BY month, category, state"""
+
+BUYER_COHORTS_SQL = """
+WITH bought AS (
+  SELECT customer_unique_id AS buyer,
+         CAST(date_trunc('month', try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS DATE) AS month
+  FROM shop_orders JOIN shop_customers USING (customer_id)
+),
+firsts AS (SELECT buyer, min(month) AS cohort_month FROM bought GROUP BY buyer),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts WHERE cohort_month IS NOT NULL GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+       count(DISTINCT buyer) AS buyers, count(*) AS orders, cohort_size, count(DISTINCT buyer) / cohort_size AS retention
+FROM bought JOIN firsts USING (buyer) JOIN sizes USING (cohort_month)
+WHERE month IS NOT NULL
+GROUP BY cohort_month, months_later, cohort_size"""

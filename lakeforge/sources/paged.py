@@ -49,9 +49,9 @@ def read_paged(spark: SparkSession, fetch: Callable[[int, int], list], schema: S
                 for r in rows:
                     yield tuple(r.get(n) for n in names) if isinstance(r, dict) else tuple(r)
                 if len(rows) < page_size:
-                    # A feed ends with a short page; rows behind one would be lost.
-                    if rows and fetch((page + 1) * page_size, page_size):
-                        raise ValueError(f"page {page} of the feed is short but not its last")
+                    # A feed ends with a short or empty page; rows behind one would be lost.
+                    if fetch((page + 1) * page_size, page_size):
+                        raise ValueError(f"page {page} of the feed is short or empty but not its last")
                     return
                 page += parallelism
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lakeforge.operators.quantiles import exact_quantiles
 from lakeforge.functions.text import descending_text_key
 
 # Whole-cell texts that stand for a missing value in exported sales files.
@@ -103,17 +104,17 @@ def impute_median(df: DataFrame, columns: Sequence[str],
                   approx_accuracy: int | None = None) -> DataFrame:
     """Fill nulls with the exact median of each column over all rows.
 
-    Each median is a scalar subquery: one aggregate in which every task pre-counts its
-    distinct values, evaluated once and used as a constant by the fill, so no row is
-    paired with anything and nothing passes through the driver. With
-    ``approx_accuracy`` a bounded quantile sketch gives an approximate median instead.
+    All medians come from one scalar subquery, evaluated once and used as constants by the fill,
+    so no row is paired with anything and nothing passes through the driver; no task holds all
+    values of a column. With ``approx_accuracy`` a bounded quantile sketch gives approximate
+    medians instead.
     """
-    def median(c: str) -> Column:
-        if approx_accuracy is None:
-            return F.percentile(F.col(c), F.lit(0.5))
-        return F.percentile_approx(F.col(c), 0.5, approx_accuracy).cast("double")
-
-    return fill_with(df, {c: df.agg(median(c)).scalar() for c in columns})
+    if approx_accuracy is not None:
+        return fill_with(df, {c: df.agg(F.percentile_approx(F.col(c), 0.5, approx_accuracy).cast("double")).scalar() for c in columns})
+    values = df.select([F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "value")
+    found = exact_quantiles(values, "column_name", "value", [0.5])
+    medians = found.agg(F.struct(*[F.max(F.when(F.col("column_name") == c, F.col("quantiles")[0])).alias(c) for c in columns])).scalar()
+    return fill_with(df, {c: medians[c] for c in columns})
 
 
 def mode_value(df: DataFrame, column: str) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.operators.quantiles import exact_quantiles
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: declared type, null count and non-null count, from one aggregate."""
@@ -30,6 +32,7 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col("value").asc()))
 
 
+QUARTILES = [0.25, 0.5, 0.75]
 DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
@@ -39,10 +42,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str],
     numeric column; nulls and NaN are ignored.
 
     The columns are unpivoted to (column_name, value) so one grouped aggregate describes
-    them all. Exact quartiles keep each column's distinct values (pre-counted per task)
-    in the task that finishes that column; with ``approx_accuracy`` a bounded quantile
-    sketch is used instead (rank error about 1/accuracy) for columns with very many
-    distinct values.
+    them all. Exact quartiles take a second pass over the values (see ``exact_quantiles``); with
+    ``approx_accuracy`` a bounded sketch is used instead (rank error about 1/accuracy).
     """
     long = (df.select([F.col(c).cast("double").alias(c) for c in columns])
             .unpivot([], list(columns), "column_name", "value")
@@ -52,10 +53,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str],
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        (F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-         if approx_accuracy is None else
-         F.percentile_approx("value", [0.25, 0.5, 0.75], approx_accuracy)).alias("_lf_q"),
+        *([] if approx_accuracy is None else [F.percentile_approx("value", QUARTILES, approx_accuracy).alias("_lf_q")]),
         F.max("value").alias("max"))
+    if approx_accuracy is None:
+        stats = stats.join(exact_quantiles(long, "column_name", "value", QUARTILES).withColumnRenamed("quantiles", "_lf_q"), "column_name")
     names = df.sparkSession.range(len(columns)).select(
         F.element_at(F.array(*[F.lit(c) for c in columns]), (F.col("id") + 1).cast("int"))
         .alias("column_name"))

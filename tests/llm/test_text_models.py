@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,6 +66,20 @@ def test_licenses(spark):
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(labels)
 
 
+def test_license_texts_with_other_names_and_line_breaks(spark):
+    made, rng = [], random.Random(6)
+    for i, t in enumerate(licenses.TEMPLATES):
+        apache = "the Apache License applies. " if t.label == "apache-2" else ""
+        text = "Copyright 2020 Made Up Person\n" + apache + t.text.replace("the following", "each of the following", 1)
+        lines = "".join(w + rng.choice([" ", "\n * ", "  "]) for w in text.split())
+        made.append((f"{'some other words ' * 50}{lines}\nand more", t.label))
+        made.append((" ".join(rng.sample(text.split(), len(text.split()))), None))  # the same words in disorder
+        made.append((" ".join(text.split()[:8]), None))
+    got = licenses.scan_licenses(spark.createDataFrame(made, "text string, label string")).collect()
+    for r in got:
+        assert (r.label is None and r.score == 0) or (r.label in r.labels.split(",") and 0.5 < r.score <= 1), r
+
+
 def test_fingerprints_by_hand(spark):
     text = " ".join(str(i * i % 97) for i in range(120))
     docs = spark.createDataFrame([(text,), (None,), ("a b",)], "text string")
@@ -101,6 +116,28 @@ def test_models_on_held_out_documents(spark, root):
     assert scored.where("predicted = quality").count() >= 0.95 * scored.count()
 
 
+def test_family_of_three_languages(spark):
+    """Made-up texts of three related languages, and one of another family, that share most words."""
+    rng = random.Random(5)
+    common = "casa mare sole porta libro tempo notte".split()
+    own = {"es": "llueve siempre hacia".split(), "pt": "chuva sempre não".split(), "it": "piove della che".split(), "de": "über straße nicht".split()}
+    rows = []
+    for i in range(600):
+        lang = list(own)[i % 4]
+        rows.append((i, " ".join(rng.choices(common, k=12) + rng.choices(own[lang], k=5)), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language(docs.where("doc_id < 400"))
+    assert model.languages["romance"] == ["es", "it", "pt"] and model.weights["romance"].shape[1] == 3
+    got = language.predict_language(docs.where("doc_id >= 400"), model).collect()
+    assert sum(r.lang == r.lang_pred for r in got) >= 0.98 * len(got)
+
+
+def test_votes_decide_before_margins():
+    # The first language wins both of its comparisons narrowly, the third wins one by far.
+    winner, _ = language.vote(np.array([[0.1, 0.1, -5.0]]), 3)
+    assert winner.tolist() == [0]
+
+
 def test_quality_tells_unspaced_texts_apart(spark):
     """Made-up Chinese texts and advertisements with the same punctuation and lengths."""
     plain = ["市议会讨论公交", "学校今天开学了", "河水上涨两厘米", "研究人员测量温", "图书馆延长开放", "农民开始收小麦"]

@@ -1,14 +1,15 @@
 """Language identification in two steps: the family first, then the language within it.
 
 Closely related languages share most letter groups. A linear support vector machine per
-family decides between families, and one per language, trained only against its relatives,
-decides within the family.
+family decides between families. Within a family there is one machine for every two languages,
+trained on these two alone, and the language that wins most of its comparisons is taken.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -56,9 +57,33 @@ def train_svm(x: np.ndarray, y: np.ndarray, classes: int, cost: float = 10.0, st
     return w
 
 
+def language_pairs(languages: int) -> list[tuple[int, int]]:
+    return list(combinations(range(languages), 2))
+
+
+def train_pairs(x: np.ndarray, y: np.ndarray, languages: int) -> np.ndarray:
+    """One machine for every two languages (features x pairs); above zero means the first."""
+    found = [np.zeros((x.shape[1], 0), np.float32)]
+    for a, b in language_pairs(languages):
+        own = (y == a) | (y == b)
+        found.append(train_svm(x[own], np.where(y[own] == a, 0, 1), 1))
+    return np.hstack(found)
+
+
+def vote(margins: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The language that wins most comparisons (ties: by the larger margins) and each one's mean margin."""
+    wins, mean = np.zeros((len(margins), languages)), np.zeros((len(margins), languages))
+    for (a, b), margin in zip(language_pairs(languages), margins.T):
+        for language, own in ((a, margin), (b, -margin)):
+            wins[:, language] += own > 0
+            mean[:, language] += own / (languages - 1)
+    most = wins == wins.max(axis=1, keepdims=True)
+    return np.where(most, mean, -np.inf).argmax(axis=1), mean
+
+
 @dataclass
 class LanguageModel:
-    """Weights of the family machines and, per family, of its languages."""
+    """Weights of the family machines and, per family, of its pairs of languages."""
 
     families: list[str]
     family_weights: np.ndarray
@@ -78,9 +103,9 @@ class LanguageModel:
         sure = _sure(margins)
         for f, family in enumerate(self.families):
             at = np.flatnonzero(best == f)
-            inner = x[at] @ self.weights[family]
-            lang[rows[at]] = np.array(self.languages[family], object)[inner.argmax(1)]
-            score[rows[at]] = sure[at] * _sure(inner)
+            winner, mean = vote(x[at] @ self.weights[family], len(self.languages[family]))
+            lang[rows[at]] = np.array(self.languages[family], object)[winner]
+            score[rows[at]] = sure[at] * _sure(mean)
         return lang, score
 
 
@@ -117,7 +142,7 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     weights = {}
     for f in families:
         own = family == f
-        weights[f] = train_svm(x[own], np.searchsorted(languages[f], lang[own].astype(str)), len(languages[f]))
+        weights[f] = train_pairs(x[own], np.searchsorted(languages[f], lang[own].astype(str)), len(languages[f]))
     return LanguageModel(families, train_svm(x, np.searchsorted(families, family.astype(str)), len(families)),
                          languages, weights)
 

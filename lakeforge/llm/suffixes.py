@@ -1,10 +1,9 @@
-"""Exact removal of repeated byte strings by refining buckets of suffixes.
+"""Exact removal of repeated byte strings, found by hashes of runs of strings.
 
-As in bucket-pointer refinement, suffixes first fall into buckets by a short prefix (a q-gram),
-and only buckets that still mix documents are refined by what stands at later offsets, until
-strings of the full length are told apart. Two things keep it small: of the suffixes inside one
-string, only the one with the smallest q-gram hash is entered, which every copy of the string
-enters too; and refinement stops at the length asked for, as no order beyond it is needed.
+Every string of the given length is covered by the suffix with the smallest q-gram hash inside it,
+which every copy of the string enters too. Neighbouring strings mostly enter the same suffix and
+form a run. Runs fall into buckets by their suffix's first bytes; whole runs are compared by hash
+first, and only where a bucket still mixes different runs are their single strings compared.
 """
 
 from __future__ import annotations

@@ -103,7 +103,7 @@ def order_warehouse(spark: SparkSession, src: dict[str, DataFrame], root: str) -
 
 def order_warehouse_wide(spark: SparkSession, src: dict[str, DataFrame], root: str,
                          multiplier: str = "order_item_id") -> DataFrame:
-    """Drop incomplete orders, items and customers; write narrow renamed dimensions and a
+    """Drop incomplete orders, items and customers; write narrow dimensions and a
     full calendar (replacing, never appending); return the wide fact, which keeps every
     remaining item with its order's fields or nulls. ``total_amount`` is price times the
     ``multiplier`` column, the item's position within its order by default."""

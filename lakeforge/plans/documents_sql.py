@@ -43,3 +43,6 @@ ranked AS (
   FROM cands
 )
 SELECT doc_id, CAST(r AS INTEGER) AS rank, similar_id, cosine FROM ranked WHERE r <= 3"""
+
+TOP_SIMILAR_FOR_IDS_SQL = f"""SELECT * FROM ({TOP_SIMILAR_SQL})
+WHERE doc_id IN (SELECT doc_id FROM labels)"""

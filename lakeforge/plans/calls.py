@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,23 +23,24 @@ CALL_COLUMNS = ["partition", "offset", "call_id", "incident_type", "timestamp",
                 "incident_date", "incident_hour", "ingestion_time"]
 
 
-def parse_calls(messages: DataFrame, keep_broker_time: bool = False) -> DataFrame:
+def parse_calls(messages: DataFrame, keep_broker_time: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: JSON fields as columns, location flattened, UTC date and hour
     of the event time, and the processing time. A value that is not valid JSON (cut off, single
-    quotes, text behind the object) keeps its row with null fields. Works unchanged on a streaming frame. With ``keep_broker_time`` the
-    message's broker timestamp is kept as ``broker_time`` and the parsed event time as
-    ``event_time``."""
+    quotes, text behind the object) keeps its row with null fields. Works unchanged on a
+    streaming frame. With ``keep_broker_time`` the message's broker timestamp is kept as
+    ``broker_time`` and the parsed event time as ``event_time``; ``keep`` names further message
+    columns to carry along."""
     # The parser stops at the end of an object and keeps what it read of a broken one. As the
     # only element of an array, a value must be whole.
     inside = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), f"array<struct<{CALL_SCHEMA}>>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     msg = F.when(F.size(inside) == 1, F.get(inside, F.lit(0)))
     extra = [F.col("timestamp").alias("broker_time")] if keep_broker_time else []
-    parsed = messages.select("partition", "offset", *extra, msg.alias("m"))
+    parsed = messages.select("partition", "offset", *keep, *extra, msg.alias("m"))
     event = parse_timestamp(F.col("m.timestamp"))
     more = ["broker_time", event.alias("event_time")] if keep_broker_time else []
     return parsed.select(
-        "partition", "offset", *more,
+        "partition", "offset", *keep, *more,
         F.col("m.call_id").alias("call_id"),
         F.col("m.incident_type").alias("incident_type"),
         F.col("m.timestamp").alias("timestamp"),

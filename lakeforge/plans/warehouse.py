@@ -12,7 +12,8 @@ from lakeforge.operators.cleaning import dedup_rows, drop_nulls
 from lakeforge.operators.dimensions import date_dim_observed, date_dim_range
 from lakeforge.operators.joins import join_chain, join_left, keep_referenced, lookup_with_default
 from lakeforge.operators.profiling import describe_numeric, row_counts
-from lakeforge.session import scratch_path, use_utc
+from lakeforge.operators.quantiles import exact_quantiles
+from lakeforge.session import ensure_checkpoint_dir, scratch_path, use_utc
 from lakeforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -202,6 +203,30 @@ def buyer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return cohorts.withColumn("cohort_size", size).withColumn("retention", F.col("buyers") / F.col("cohort_size"))
 
 
+def delivery_times(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Days from purchase to delivery per seller state and customer state, and parcels later than promised.
+
+    All items of one order from one seller are one parcel. Orders without a readable purchase or
+    delivery time are left out, as are items without an order, customer or seller. A parcel is late
+    if it arrives on a day after the promised one.
+    """
+    bought, delivered, promised = (parse_ts(f"order_{c}") for c in ("purchase_timestamp", "delivered_customer_date", "estimated_delivery_date"))
+    done = orders.select("order_id", "customer_id", ((F.unix_micros(delivered) - F.unix_micros(bought)) / 86_400e6).alias("days"),
+                         F.coalesce(F.to_date(delivered) > F.to_date(promised), F.lit(False)).alias("is_late")).where("days is not null")
+    ensure_checkpoint_dir(items.sparkSession)
+    # Stored, as the percentiles read the parcels twice more.
+    parcels = (items.select("order_id", "seller_id").distinct()
+               .join(done, "order_id").join(customers.select("customer_id", "customer_state"), "customer_id")
+               .join(sellers.select("seller_id", "seller_state"), "seller_id")
+               .select(F.struct("seller_state", "customer_state").alias("route"), "days", "is_late").checkpoint(eager=True))
+    late = F.count_if("is_late")
+    times = parcels.groupBy("route").agg(F.count(F.lit(1)).alias("parcels"), F.avg("days").alias("avg_days"),
+                                         late.alias("late"), (late / F.count(F.lit(1))).alias("late_share"))
+    p90 = exact_quantiles(parcels, "route", "days", [0.9]).withColumnRenamed("route", "of_route")
+    return (times.join(p90, F.col("route").eqNullSafe(F.col("of_route")))
+            .select("route.*", "parcels", "avg_days", F.col("quantiles")[0].alias("p90_days"), "late", "late_share"))
+
+
 # Jobs over a data root holding the shop_* tables.
 
 def _src(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -278,3 +303,8 @@ def sales_rollup_job(spark: SparkSession, root: str) -> DataFrame:
 def buyer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return buyer_cohorts(read_table(spark, root, "shop_orders"), read_table(spark, root, "shop_customers"))
+
+
+def delivery_times_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return delivery_times(s["shop_order_items"], s["shop_orders"], s["shop_customers"], s["shop_sellers"])

@@ -121,3 +121,21 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
 FROM bought JOIN firsts USING (buyer) JOIN sizes USING (cohort_month)
 WHERE month IS NOT NULL
 GROUP BY cohort_month, months_later, cohort_size"""
+
+DELIVERY_TIMES_SQL = """
+WITH done AS (
+  SELECT order_id, customer_id, try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS bought,
+         try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') AS delivered,
+         try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') AS promised
+  FROM shop_orders
+),
+parcels AS (
+  SELECT seller_state, customer_state, epoch(delivered - bought) / 86400 AS days,
+         coalesce(CAST(delivered AS DATE) > CAST(promised AS DATE), false) AS is_late
+  FROM (SELECT DISTINCT order_id, seller_id FROM shop_order_items) JOIN done USING (order_id)
+  JOIN shop_customers USING (customer_id) JOIN shop_sellers USING (seller_id)
+  WHERE bought IS NOT NULL AND delivered IS NOT NULL
+)
+SELECT seller_state, customer_state, count(*) AS parcels, avg(days) AS avg_days, quantile_cont(days, 0.9) AS p90_days,
+       count(*) FILTER (is_late) AS late, count(*) FILTER (is_late) / count(*) AS late_share
+FROM parcels GROUP BY seller_state, customer_state"""

@@ -23,6 +23,7 @@ CASES = [
     (warehouse.incremental_order_pull_job, warehouse_sql.INCREMENTAL_ORDER_PULL_SQL),
     (warehouse.sales_rollup_job, warehouse_sql.SALES_ROLLUP_SQL),
     (warehouse.buyer_cohorts_job, warehouse_sql.BUYER_COHORTS_SQL),
+    (warehouse.delivery_times_job, warehouse_sql.DELIVERY_TIMES_SQL),
     (members.detect_changes_job, members_sql.DETECT_CHANGES_SQL),
     (members.scd2_close_job, members_sql.SCD2_CLOSE_SQL),
     (members.scd2_merge_job, members_sql.SCD2_MERGE_SQL),

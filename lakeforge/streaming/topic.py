@@ -16,7 +16,7 @@ from lakeforge.plans.landing import CSV_ORDERS, csv_fields, line_routes
 from lakeforge.session import scratch_path, use_utc
 from lakeforge.sources.landing import in_folder, lines_of
 from lakeforge.streaming.calls import _trigger
-from lakeforge.streaming.sources import stream_parquet_table
+from lakeforge.streaming.sources import stream_parquet_table, stream_table
 
 TOPIC_COLUMNS = ["key", "value", "timestamp"]
 
@@ -87,19 +87,18 @@ def land_by_processing_date(messages: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-# Jobs over a data root holding captured files as landing_files.parquet.
+# Jobs over a data root holding captured files as the table landing_files.
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return stream_parquet_table(spark, root, "landing_files.parquet")
+    return stream_table(spark, root, "landing_files")
 
 
 def stream_from_topic_job(spark: SparkSession, root: str) -> DataFrame:
     """Consume the captured call topic from its earliest message, one file per batch,
     into a checkpointed Parquet sink, and return what was consumed."""
     base = scratch_path(spark, "consumed")
-    messages = stream_parquet_table(spark, root, "call_messages.parquet",
-                                    max_files_per_trigger=1)
+    messages = stream_table(spark, root, "call_messages", max_files_per_trigger=1)
     (messages.writeStream.format("parquet").option("path", f"{base}/out")
      .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True)
      .start().awaitTermination())

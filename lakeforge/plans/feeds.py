@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lakeforge.functions.records import json_text, parse_json
 
@@ -104,6 +105,8 @@ PAGED_SERVICES = {
     "dispatch_feed": PagedService("Philadelphia", ("dc_key", "text_general_code", "dispatch_date_time", "lat", "lng",
                                                    "location_block", "dc_dist"), "rows"),
 }
+#: A page of text takes many times its size once it is parsed.
+PAGES_AT_ONCE = 50
 DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
@@ -122,12 +125,18 @@ def page_records(source: str, body: str | None, services: Mapping[str, PagedServ
     return [{target: json_text(r.get(name)) if name else None for target, name in zip(PAGE_FIELDS, service.fields)} for r in found]
 
 
-def _parsed(pages: DataFrame, services: Mapping[str, PagedService]) -> DataFrame:
-    @F.pandas_udf("array<struct<" + ", ".join(f"{f}: string" for f in PAGE_FIELDS) + ">>")
-    def records(sources: pd.Series, bodies: pd.Series) -> pd.Series:
-        return pd.Series([page_records(s, b, services) for s, b in zip(sources, bodies)], dtype=object)
+def _parsed(pages: DataFrame, services: Mapping[str, PagedService], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every page, with its records. Only ``PAGES_AT_ONCE`` pages are Python objects at a time."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([(f, pa.string()) for f in PAGE_FIELDS]))
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                found = [page_records(s.as_py(), b.as_py(), services) for s, b in zip(part["source"], part["body"])]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), pa.array(found, kind)], names=[*keep, "_lf_records"])
 
-    return pages.withColumn("_lf_records", records("source", "body"))
+    records = ArrayType(StructType([StructField(f, StringType()) for f in PAGE_FIELDS]))
+    return pages.mapInArrow(parse, StructType([*(pages.schema[c] for c in keep), StructField("_lf_records", records)]))
 
 
 def bronze_from_pages(pages: DataFrame, services: Mapping[str, PagedService] = PAGED_SERVICES) -> DataFrame:
@@ -137,7 +146,7 @@ def bronze_from_pages(pages: DataFrame, services: Mapping[str, PagedService] = P
     nor its text are null. Pages that are repeated give their rows again.
     """
     city = F.create_map(*[F.lit(x) for name, s in services.items() for x in (name, s.city)])
-    rows = _parsed(pages, services).select("page_id", "source", "fetched_at", F.posexplode("_lf_records").alias("record_index", "r"))
+    rows = _parsed(pages, services, ["page_id", "source", "fetched_at"]).select("page_id", "source", "fetched_at", F.posexplode("_lf_records").alias("record_index", "r"))
     number = {c: F.when(F.col(f"r.{c}").rlike(DECIMAL), F.col(f"r.{c}").try_cast("double")).alias(c) for c in ("latitude", "longitude")}
     return rows.select("page_id", "record_index", "source", city[F.col("source")].alias("city"), F.lit("USA").alias("country"),
                        "r.incident_id", "r.incident_type", "r.incident_date", number["latitude"], number["longitude"],
@@ -146,4 +155,4 @@ def bronze_from_pages(pages: DataFrame, services: Mapping[str, PagedService] = P
 
 def split_pages(pages: DataFrame, services: Mapping[str, PagedService] = PAGED_SERVICES) -> tuple[DataFrame, DataFrame]:
     """The bronze rows of valid pages, and the pages of unknown services or with another answer (an error, a cut-off text)."""
-    return bronze_from_pages(pages, services), _parsed(pages, services).where("_lf_records is null").drop("_lf_records")
+    return bronze_from_pages(pages, services), _parsed(pages, services, pages.columns).where("_lf_records is null").drop("_lf_records")

@@ -2,6 +2,7 @@
 
 import json
 
+from lakeforge.plans import feeds
 from lakeforge.plans.feeds import FEED_SPECS, conform_feed, union_feeds, unnest_records
 from lakeforge.sources.paged import read_paged
 
@@ -42,3 +43,13 @@ def test_paged_read_stops_at_short_page(spark):
     assert sorted(r.i for r in df.collect()) == list(range(23))
     exact = read_paged(spark, lambda o, l: data[:20][o:o + l], schema, page_size=5, parallelism=2)
     assert exact.count() == 20
+
+
+def test_more_pages_than_are_parsed_at_once(spark):
+    n = feeds.PAGES_AT_ONCE * 2 + 7
+    # Made-up pages; the last one is cut off.
+    pages = [(i, "complaints_311", f'[{{"unique_key": "a{i}"}}, {{"unique_key": "b{i}"}}]', "2025-01-01") for i in range(n)]
+    pages.append((n, "complaints_311", '[{"unique_key": ', "2025-01-01"))
+    records, rejected = feeds.split_pages(spark.createDataFrame(pages, "page_id long, source string, body string, fetched_at string").coalesce(1))
+    assert sorted(r[0] for r in records.select("incident_id").collect()) == sorted(f"{x}{i}" for x in "ab" for i in range(n))
+    assert [tuple(r) for r in rejected.collect()] == [pages[-1]]

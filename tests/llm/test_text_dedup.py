@@ -1,12 +1,15 @@
 """Deduplication operators against brute force, on small made-up texts with odd rows."""
 
 import hashlib
+import os
 import random
+import time
 
 import numpy as np
 import pytest
 
 from lakeforge.llm import exact, passages, simhash, suffixes
+from lakeforge.llm.batches import stored
 from lakeforge.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, digest string, block string, removed int"
@@ -192,6 +195,17 @@ def test_chain_takes_links_in_order():
     assert passages.chain(at, source_at)[0] == [0, 1, 3, 4]
 
 
+def test_stored_tables_leave_no_shuffles(spark):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return {f for f in files.split() if "/shuffle_" in f}
+
+    before = shuffles()
+    assert stored(spark.range(1000).repartition(4), "numbers").count() == 1000
+    time.sleep(1)  # files go in the background
+    assert not {f for f in shuffles() - before if os.path.getsize(f) > 1000}
+
+
 def test_repeated_strings(docs):
     first = {}
     for r in sorted(rows(suffixes.drop_repeated_strings(docs)), key=lambda r: r.doc_id):

@@ -48,6 +48,37 @@ def test_long_texts_in_spans_score_alike(model, monkeypatch):
     assert np.allclose(model.logits([text]), whole, atol=1e-4)
 
 
+def test_groups_learn_together(made, monkeypatch):
+    """Groups of texts, trained apart and averaged, and texts read in spans give as good a model."""
+    monkeypatch.setattr(toxicity, "GROUP_TEXTS", 100)
+    monkeypatch.setattr(toxicity, "SPAN", 1000)
+    monkeypatch.setattr(toxicity, "STEPS", 120)
+    known = made.where("doc_id < 300")
+    got = toxicity.score_toxicity(made.where("doc_id >= 300"), toxicity.fit_toxicity(known, known)).collect()
+    assert np.mean([(r.score >= toxicity.THRESHOLD) == r.toxic for r in got]) > 0.97
+
+
+def test_every_labelled_text_teaches(spark, made, monkeypatch):
+    """An invented rude word that only stands in very long texts is learnt as well."""
+    monkeypatch.setattr(toxicity, "STEPS", 200)
+    rng = random.Random(4)
+    long = [(1000 + i, " ".join(rng.choices(CLEAN, k=8000) + ["quabbling"] * (i % 2)), i % 2, "x") for i in range(40)]
+    known = made.where("doc_id < 100").union(spark.createDataFrame(long, made.schema))
+    model = toxicity.fit_toxicity(known, known)
+    assert (model.score(["the quabbling bridge", "the paper bridge"]) >= toxicity.THRESHOLD).tolist() == [True, False]
+
+
+def test_spans_find_the_strongest_words(monkeypatch):
+    rng, net = np.random.default_rng(1), toxicity.Network.fresh()
+    texts = [np.concatenate([rng.integers(1, toxicity.CELLS, (n, 5)), np.zeros((2, 5), int)]) for n in (3, 40, 25)]
+    whole = toxicity.strongest(net, texts)
+    monkeypatch.setattr(toxicity, "SPAN", 8)
+    spans = toxicity.strongest(net, texts)
+    # The words that stand alone are the same; wider filters may also see a span's edge.
+    assert np.allclose(whole[0][:, :toxicity.FILTERS], spans[0][:, :toxicity.FILTERS], atol=1e-5)
+    assert (whole[1][0] == spans[1][0]).all() and [u.shape for u in whole[1]] == [u.shape for u in spans[1]]
+
+
 def test_no_labels(spark, made):
     for labels in (made.where("false"), made.where("toxic = 0")):
         scores = toxicity.score_toxicity(made.limit(5), toxicity.fit_toxicity(made, labels)).collect()
@@ -58,6 +89,7 @@ def test_cut_lies_between_the_labels():
     logits, toxic = np.array([-3.0, -2, -1, 3, 4, 5]), np.array([0, 0, 0, 1, 1, 1])
     assert toxicity.best_cut(logits, toxic) == 1.0
     assert toxicity.best_cut(logits[:1], toxic[:1]) == 0.0
+    assert toxicity.best_cut(np.array([0.0, 1, 2]), np.array([0, 1, 0]), np.array([9, 9, 1])) == 0.5
 
 
 def test_held_out_documents(spark, root):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -68,6 +69,40 @@ def test_every_labelled_text_teaches(spark, made, monkeypatch):
     assert (model.score(["the quabbling bridge", "the paper bridge"]) >= toxicity.THRESHOLD).tolist() == [True, False]
 
 
+def test_texts_without_label_stay_out_of_the_shuffle(spark, made, tmp_path, monkeypatch):
+    made.write.parquet(str(tmp_path / "made"))
+    docs, plans, stored = spark.read.parquet(str(tmp_path / "made")), [], toxicity.stored
+
+    def look(df, name, settings=None):
+        before = {k: spark.conf.get(k) for k in settings or {}}
+        for k, v in (settings or {}).items():
+            spark.conf.set(k, v)
+        plans.append(df.select("*")._jdf.queryExecution().optimizedPlan().toString())
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        return stored(df, name, settings)
+
+    monkeypatch.setattr(toxicity, "stored", look)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many labels
+    try:
+        toxicity.fit_toxicity(docs, docs.where("doc_id < 100"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "might_contain" in plans[0]
+
+
+def test_embedding_rows_of_words():
+    def cell(letters):
+        return 1 + zlib.crc32(letters.encode()) % (toxicity.CELLS - 1)
+
+    rows = [[cell("gärtner$"), cell("gär"), cell("gärt"), cell("gärtn"), cell("gärtne")], [cell("am$"), 0, 0, 0, 0], [0] * 5]
+    assert toxicity.word_cells(["gärtner", "am", ""]).tolist() == rows
+    got = [np.frombuffer(c, np.uint16).reshape(-1, 5).tolist() for c in toxicity.text_cells(["Am Gärtner", "", "gärtner!"])]
+    blanks = [rows[2]] * 2
+    assert got == [[rows[1], rows[0], *blanks], blanks, [rows[0], *blanks]]
+
+
 def test_spans_find_the_strongest_words(monkeypatch):
     rng, net = np.random.default_rng(1), toxicity.Network.fresh()
     texts = [np.concatenate([rng.integers(1, toxicity.CELLS, (n, 5)), np.zeros((2, 5), int)]) for n in (3, 40, 25)]

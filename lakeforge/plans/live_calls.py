live_to_silver: look through silver and parse calls fewer times

Symptom: handing 260,000 call messages over to silver read 9.5 million rows and shuffled 612 MB, most of it silver rows that no call could match.
Evidence: linking read the time of every silver incident (35 CPU seconds, the costliest stage) and joined the calls with themselves; silver's ids were read once per table to update; a filter moved below the JSON parser parsed messages again.
Fix: incidents beyond the region and time span of the calls are dropped before their times are read and before the join; calls keep their text while parsed, so the self-join is gone; known ids are looked up once for both tables; calls without id or place are left out inside the grouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2418 -> 1601 s, shuffle 6.25 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.12 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10327 -> 5688 s, shuffle 39.52 -> 28.65 GB, spill 0.00 -> 0.00 GB, read 20.54 -> 17.79 GB, longest task 57 -> 41 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2216 -> 1736 s, shuffle 6.31 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.11 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +35,19 @@ def incident_moment(date: Column | str, time: Column | str) -> Column:
                   .when(date.rlike(ISO_TEXT), F.when(plain, both).otherwise(date).try_cast("timestamp")))
 
 
-def _placed(rows: DataFrame, moment: Column) -> DataFrame:
-    """Rows with a time and a place on Earth, with ``at`` in minutes and ``xyz`` in km from its centre."""
+def _placed(rows: DataFrame, moment: Column, within: Mapping[str, Column] | None = None) -> DataFrame:
+    """Rows with a time and a place on Earth, with ``xyz`` in km from its centre and ``at`` in minutes.
+
+    ``within`` holds a condition per axis that rows must meet. Places are looked at before times, as
+    a time costs far more to read.
+    """
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    xyz = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    return (rows.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-            .withColumn("at", F.unix_micros(moment) / 60e6).where("at is not null")
-            .withColumns({axis: EARTH_KM * v for axis, v in zip("xyz", xyz)}))
+    axes = {"x": EARTH_KM * F.cos(lat) * F.cos(lon), "y": EARTH_KM * F.cos(lat) * F.sin(lon), "z": EARTH_KM * F.sin(lat),
+            "at": F.unix_micros(moment) / 60e6}
+    placed = rows.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    for axis, value in axes.items():
+        placed = placed.withColumn(axis, value).where((within or {}).get(axis, F.col(axis).isNotNull()))
+    return placed
 
 
 def link_calls(messages: DataFrame, silver: DataFrame, km: float = 1.0, minutes: float = 30.0) -> DataFrame:
@@ -53,22 +60,25 @@ def link_calls(messages: DataFrame, silver: DataFrame, km: float = 1.0, minutes:
     (mostly 1 to 4), so candidates meet in an equi-join. Cells are cubes around the Earth's centre, as
     those have the same width everywhere, at the poles and the date line too.
     """
-    first = messages.groupBy("value").agg(F.min(F.struct("partition", "offset")).alias("p")).select("value", "p.*")
-    parsed = parse_calls(first.withColumn("timestamp", F.lit(None).cast("timestamp")), keep_broker_time=True)
+    first = (messages.groupBy("value").agg(F.min(F.struct("partition", "offset")).alias("p")).select("value", "p.*")
+             .where("partition is not null and offset is not null"))
+    parsed = parse_calls(first.withColumn("timestamp", F.lit(None).cast("timestamp")), keep_broker_time=True, keep=["value"])
     # Stored once: the calls are searched with and then given their links.
     ensure_checkpoint_dir(messages.sparkSession)
-    calls = (first.join(parsed.select("partition", "offset", "call_id", "event_time", "latitude", "longitude"), ["partition", "offset"])
-             .checkpoint(eager=True))
+    calls = parsed.select("partition", "offset", "value", "call_id", "event_time", "latitude", "longitude").checkpoint(eager=True)
     reach = {"at": minutes, "x": km, "y": km, "z": km}
     cells = [f"cell_{axis}" for axis in reach]
 
     sought = _placed(calls, F.col("event_time")).select("partition", "offset", *reach, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    found = _placed(silver, incident_moment("incident_date", "incident_time")).select(
+    edges = {axis: r * (1 + 1e-6) for axis, r in reach.items()}  # rounding must not hide an incident at the very border
+    # Calls mostly come from one region and a short time. Incidents out of reach of all of them are left out before the join.
+    span = sought.agg(F.struct(*[end(axis).alias(f"{end.__name__}_{axis}") for axis in reach for end in (F.min, F.max)])).scalar()
+    near = {axis: F.col(axis).between(span[f"min_{axis}"] - edge, span[f"max_{axis}"] + edge) for axis, edge in edges.items()}
+    found = _placed(silver, incident_moment("incident_date", "incident_time"), near).select(
         "incident_id", F.col("at").alias("i_at"), "latitude", "longitude",
         *[F.floor(F.col(axis) / (CELL * r)).alias(cell) for (axis, r), cell in zip(reach.items(), cells)])
     for (axis, r), cell in zip(reach.items(), cells):
-        edge = r * (1 + 1e-6)  # rounding must not hide an incident at the very border
-        sought = sought.withColumn(cell, F.explode(F.sequence(F.floor((F.col(axis) - edge) / (CELL * r)), F.floor((F.col(axis) + edge) / (CELL * r)))))
+        sought = sought.withColumn(cell, F.explode(F.sequence(F.floor((F.col(axis) - edges[axis]) / (CELL * r)), F.floor((F.col(axis) + edges[axis]) / (CELL * r)))))
 
     lat, lat_i = F.radians("lat"), F.radians("latitude")
     half = (F.pow(F.sin((lat - lat_i) / 2), 2)
@@ -84,11 +94,13 @@ def link_calls(messages: DataFrame, silver: DataFrame, km: float = 1.0, minutes:
 
 def calls_as_silver(messages: DataFrame, city: str = incidents.LIVE_CITY) -> DataFrame:
     """Calls with an id and both coordinates as silver incidents; of one id the first by broker time."""
-    calls = parse_calls(messages, keep_broker_time=True).where(
-        ~missing_id(F.col("call_id")) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    calls = parse_calls(messages, keep_broker_time=True)
+    usable = ~missing_id(F.col("call_id")) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     kept = ["incident_type", "timestamp", "latitude", "longitude", "priority", "response_time", "status"]
+    # A filter before the grouping would be moved below the parser and parse every message again.
     one = (calls.groupBy(F.col("call_id").alias("incident_id"))
-           .agg(F.min(F.struct("broker_time", "partition", "offset", *kept)).alias("c")).select("incident_id", "c.*"))
+           .agg(F.min(F.when(usable, F.struct("broker_time", "partition", "offset", *kept))).alias("c"))
+           .where("c is not null").select("incident_id", "c.*"))
     given = {"source": F.lit("emergency_calls"), "city": F.lit(city), "country": F.lit("USA"),
              "incident_type_clean": normalize_text("incident_type"),
              "incident_date": F.col("timestamp"), "incident_date_clean": epoch_or_iso_date("timestamp"),
@@ -107,21 +119,27 @@ def hand_over_calls(spark: SparkSession, messages: DataFrame, kept: DataFrame, s
     first. After a stop in between, a rerun finds the calls in silver and only clears the live table.
     """
     folder = f"{base.rstrip('/')}/handover-{uuid.uuid4().hex}"
-    silver = spark.table(silver_table)
+    silver, live, place = spark.table(silver_table), spark.table(live_table), ["partition", "offset"]
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return incidents.write_replacing(df, f"{folder}/{name}")
+
     # Calls handed over before are no incidents of a feed; a later call near one of them is still new.
     feeds = silver.where(~F.col("source").eqNullSafe(F.lit("emergency_calls")))
-    link_calls(messages, feeds).where("incident_id is not null").select("value").write.parquet(f"{folder}/linked")
-    linked = spark.read.parquet(f"{folder}/linked")
-    fresh = messages.join(kept.select("partition", "offset"), ["partition", "offset"], "left_semi").join(linked, "value", "left_anti")
-    calls_as_silver(fresh).join(silver, "incident_id", "left_anti").write.parquet(f"{folder}/added")
-    added = spark.read.parquet(f"{folder}/added")
+    links = link_calls(messages, feeds).where("incident_id is not null")
+    linked = written(messages.join(links, "value", "left_semi").select(place), "linked")
+    fresh = messages.join(kept.select(place).join(linked, place, "left_anti"), place, "left_semi")
+    calls = written(calls_as_silver(fresh), "calls")
+
+    # Silver is far larger than the calls, so its ids are looked through once for both tables.
+    ids = calls.select("incident_id")
+    known = written(silver.select("incident_id").join(live.select("incident_id").unionByName(ids), "incident_id", "left_semi"), "known")
+    added = calls.join(known, "incident_id", "left_anti")
     silver.unionByName(added).write.parquet(f"{folder}/silver")
     repoint_table(spark, silver_table, incidents.ddl(silver), f"{folder}/silver")
 
-    recorded = spark.table(silver_table).select("incident_id")
-    live = spark.table(live_table)
-    matched = messages.join(linked, "value", "left_semi").select("partition", "offset")
-    live.join(recorded, "incident_id", "left_anti").join(matched, ["partition", "offset"], "left_anti").select(live.columns).write.parquet(f"{folder}/live")
+    left = live.join(known.unionByName(ids), "incident_id", "left_anti").join(linked, place, "left_anti").select(live.columns)
+    left.write.parquet(f"{folder}/live")
     repoint_table(spark, live_table, incidents.ddl(live), f"{folder}/live")
     return added
 

@@ -127,3 +127,35 @@ def test_handed_over_calls(spark, root):
     rows = got.collect()
     assert len(rows) == len(want) and {r.incident_id for r in rows} == want
     assert all(len(r.ingestion_timestamp) == 26 and r.incident_date_clean.isoformat() == r.incident_date[:10] for r in rows)
+
+
+def test_odd_messages_are_linked_as_before(spark):
+    """Made-up calls: a replay counts once, a message without text is a call, one without a position is none."""
+    messages = _messages(spark, [("a", "2025-01-01T00:00:00", 10.0, 10.0)] * 2 + [("b", "2025-01-01T00:00:00", 10.0, 10.0), ("c", None, None, None)])
+    odd = (messages.where("offset < 2")
+           .unionByName(messages.where("offset = 2").withColumn("offset", F.lit(None).cast("long")))
+           .unionByName(messages.where("offset = 3").withColumn("value", F.lit(None).cast("binary"))))
+    silver = _silver(spark, [("i", "2025-01-01T00:00:00", None, 10.0, 10.0), ("far", "2025-01-01T00:00:00", None, 50.0, 10.0), ("late", "2026-01-01T00:00:00", None, 10.0, 10.0)])
+    assert {(r.offset, r.call_id, r.incident_id) for r in live_calls.link_calls(odd, silver).collect()} == {(0, "a", "i"), (3, None, None)}
+    assert live_calls.link_calls(odd.where("false"), silver).count() == 0
+
+
+def test_incidents_out_of_reach_stay_out_of_the_join(spark):
+    """Only incidents near the region and the time of the calls are shuffled to meet them."""
+    messages = _messages(spark, [("a", "2025-01-01T00:00:00", 10.0, 10.0), ("b", "2025-01-01T01:00:00", 10.1, 10.0)])
+    silver = _silver(spark, [("near", "2025-01-01T00:30:00", None, 10.005, 10.0), ("far", "2025-01-01T00:30:00", None, 11.0, 10.0),
+                             ("late", "2025-01-01T01:31:00", None, 10.05, 10.0), ("lost", None, None, 10.05, 10.0)])
+    links = live_calls.link_calls(messages, silver)
+    assert {(r.call_id, r.incident_id) for r in links.where("incident_id is not null").collect()} == {("a", "near")}
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "Filter" in line and "scalar-subquery" in line and "latitude" in line]
+
+
+def test_calls_become_silver_with_one_parse(spark):
+    """No filter repeats the parser, and calls without an id or a coordinate are still left out."""
+    messages = _messages(spark, [("a", "2025-01-01T00:00:00", 10.0, 10.0), (" nan ", "2025-01-01T00:00:00", 10.0, 10.0), (None, "2025-01-01T00:00:00", 10.0, 10.0),
+                                 ("a", "2025-01-02T00:00:00", 20.0, None), ("b", None, None, 10.0), ("c", None, 10.0, 10.0)])
+    silver = live_calls.calls_as_silver(messages)
+    plan = silver._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+    assert {(r.incident_id, r.latitude) for r in silver.collect()} == {("a", 10.0), ("c", 10.0)}

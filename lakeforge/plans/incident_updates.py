@@ -82,8 +82,9 @@ def upsert_gold(spark: SparkSession, fact_table: str, silver: DataFrame, base: s
     folder = f"{base.rstrip('/')}/gold-{uuid.uuid4().hex}"
     names = {"dim_incident_type": ({"incident_type_clean": "type_name", "source": "category"}, "type_id"),
              "dim_location": ({"city": "city"}, "location_id")}
+    keys = incidents.natural_keys(silver)
     for name, (columns, id_col) in names.items():
-        extend_dimension(old[name], silver, columns, id_col).write.parquet(f"{folder}/{name}")
+        extend_dimension(old[name], keys, columns, id_col).write.parquet(f"{folder}/{name}")
     dims = [spark.read.parquet(f"{folder}/{name}") for name in names]
     incidents.incident_fact(silver, *dims).write.parquet(f"{folder}/fact_incidents")
     return publish_gold(spark, fact_table, folder)

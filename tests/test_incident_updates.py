@@ -98,6 +98,52 @@ def test_new_dimension_rows_follow_the_largest_id(spark):
     assert {tuple(r) for r in got.collect()} == {(7, "b"), (3, None), (8, "a"), (9, "c")} and got.count() == 4
 
 
+def counted(df):
+    """``df`` and a counter of the rows that are read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), read
+
+
+def test_gold_update_reads_silver_for_the_keys_and_the_fact_only(spark, tmp_path):
+    """Made-up incidents, with null keys and a repeated id."""
+    rows = [("1", "A", "s", "x"), ("2", "B", "s", None), ("3", None, "s", "y"), ("3", "A", None, "x"), ("4", "A", "s", "y")]
+    silver = spark.createDataFrame(rows, "incident_id string, incident_type_clean string, source string, city string").selectExpr(
+        "*", "date'2025-01-01' as incident_date_clean", "1D as latitude", "2D as longitude")
+    old = {"dim_incident_type": "7L as type_id, 'B' as type_name, 's' as category", "dim_location": "3L as location_id, 'y' as city",
+           "fact_incidents": "'0' as incident_id, date'2025-01-01' as incident_date, 7L as type_id, 3L as location_id, 1D as latitude, 2D as longitude"}
+    for name, columns in old.items():
+        spark.range(1).selectExpr(*columns.split(", ")).write.parquet(f"{tmp_path}/old/{name}")
+    incident_updates.publish_gold(spark, "gold_reads_test", f"{tmp_path}/old")
+    watched, read = counted(silver.coalesce(1))
+    fact = incident_updates.upsert_gold(spark, "gold_reads_test", watched, str(tmp_path))
+    assert {(r.incident_id, r.type_id, r.location_id) for r in fact.collect()} == {("1", 8, 4), ("4", 8, 3)}
+    gold = incident_updates.read_gold(spark, "gold_reads_test")
+    assert {tuple(r) for r in gold["dim_incident_type"].collect()} == {(7, "B", "s"), (8, "A", "s"), (9, "A", None), (10, None, "s")}
+    assert {tuple(r) for r in gold["dim_location"].collect()} == {(3, "y"), (4, "x"), (5, None)}
+    assert read.value == 2 * len(rows)
+    spark.sql("DROP TABLE gold_reads_test")
+
+
+def test_fact_keys_are_checked_in_one_reading(spark):
+    ids = {n: spark.createDataFrame([(i,) for i in n], "id long") for n in ((1, 2), (1,), (1, 2, 2), ())}
+    types, places = ({n: df.withColumnRenamed("id", key) for n, df in ids.items()} for key in ("type_id", "location_id"))
+    rows = spark.createDataFrame([(1, 1), (2, 1), (1, 2)], "type_id long, location_id long")
+    fact, read = counted(rows.coalesce(1))
+    incidents.check_fact_keys(fact, types[1, 2], places[1, 2])
+    assert read.value == 3
+    for some, dims, key in ((rows, (types[1,], places[1, 2]), "type_id"), (rows, (types[1, 2], places[1, 2, 2]), "location_id"),
+                            (rows.selectExpr("type_id", "nullif(location_id, 2L) as location_id"), (types[1, 2], places[1, 2]), "location_id")):
+        with pytest.raises(ValueError, match=key):
+            incidents.check_fact_keys(some, *dims)
+    incidents.check_fact_keys(rows.where("false"), types[()], places[()])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_call_surges(spark, scale):
     root = data_root(scale)

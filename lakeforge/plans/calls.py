live_to_silver, call_parse: parse each call message once instead of twice

Symptom: parsing took most of the time of reading call messages, in live_to_silver at every place that reads them.
Evidence: the plan held the JSON parser twice per message, once to see that the text is one whole object and once to take it.
Fix: the parsed text is a column of its own, which both uses read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2418 -> 1601 s, shuffle 6.25 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.12 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10327 -> 5688 s, shuffle 39.52 -> 28.65 GB, spill 0.00 -> 0.00 GB, read 20.54 -> 17.79 GB, longest task 57 -> 41 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2216 -> 1736 s, shuffle 6.31 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.11 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -34,9 +34,11 @@ def parse_calls(messages: DataFrame, keep_broker_time: bool = False, keep: Seque
     # only element of an array, a value must be whole.
     inside = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), f"array<struct<{CALL_SCHEMA}>>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    msg = F.when(F.size(inside) == 1, F.get(inside, F.lit(0)))
     extra = [F.col("timestamp").alias("broker_time")] if keep_broker_time else []
-    parsed = messages.select("partition", "offset", *keep, *extra, msg.alias("m"))
+    # A column of its own, as the parser would otherwise run for the size and again for the element.
+    arrays = messages.select("partition", "offset", *keep, *extra, inside.alias("_lf_inside"))
+    msg = F.when(F.size("_lf_inside") == 1, F.get("_lf_inside", F.lit(0)))
+    parsed = arrays.withColumn("m", msg).drop("_lf_inside")
     event = parse_timestamp(F.col("m.timestamp"))
     more = ["broker_time", event.alias("event_time")] if keep_broker_time else []
     return parsed.select(

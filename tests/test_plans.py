@@ -38,6 +38,11 @@ def test_city_summary_scans_are_pruned(spark, root):
         "ReadSchema: struct<value:binary>" in plan
 
 
+def test_calls_are_parsed_once(spark, root):
+    plan = calls.call_parse_job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_hourly_trends_aggregates_before_the_shuffle(spark, root):
     plan = plan_of(calls.hourly_trends_job(spark, root))
     assert plan.index("partial_count") > 0
